@@ -63,6 +63,16 @@ def recode(c: Column, mapping: dict[str, str]) -> Column:
     return c if out is None else out.otherwise(c)
 
 
+def quoted(name: str) -> str:
+    """``name`` as a quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def is_temporal(data_type: DataType) -> bool:
     return isinstance(data_type, (DateType, TimestampType, TimestampNTZType))
 

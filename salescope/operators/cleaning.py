@@ -14,7 +14,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from salescope.functions import values as V
 
@@ -36,9 +36,9 @@ def nullify_token(df: DataFrame, token: str = "NULL") -> DataFrame:
     Only string columns are compared, so no value is ever cast and the step
     cannot fail under ANSI mode; other columns pass through untouched.
     """
-    return df.select(*[
-        V.token_to_null(F.col(f.name), token).alias(f.name) if isinstance(f.dataType, StringType)
-        else F.col(f.name)
+    return df.selectExpr(*[
+        f"nullif({V.quoted(f.name)}, {V.sql_string(token)}) AS {V.quoted(f.name)}"
+        if isinstance(f.dataType, StringType) else V.quoted(f.name)
         for f in df.schema.fields
     ])
 
@@ -49,11 +49,18 @@ def nullify_zero(df: DataFrame) -> DataFrame:
     Text ``0`` (not ``00`` or `` 0``), numeric 0 and boolean false become null;
     dates and timestamps are left alone.
     """
-    cols = []
+    exprs = []
     for f in df.schema.fields:
-        expr = V.zero_to_null(F.col(f.name), f.dataType)
-        cols.append(F.col(f.name) if expr is None else expr.alias(f.name))
-    return df.select(*cols)
+        name = V.quoted(f.name)
+        if isinstance(f.dataType, StringType):
+            exprs.append(f"nullif({name}, '0') AS {name}")
+        elif isinstance(f.dataType, NumericType):
+            exprs.append(f"nullif({name}, CAST(0 AS {f.dataType.simpleString()})) AS {name}")
+        elif isinstance(f.dataType, BooleanType):
+            exprs.append(f"nullif({name}, false) AS {name}")
+        else:
+            exprs.append(name)
+    return df.selectExpr(*exprs)
 
 
 def drop_sentinel_keys(df: DataFrame, key: str, sentinel: int = 0) -> DataFrame:

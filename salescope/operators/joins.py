@@ -111,10 +111,10 @@ def key_join(left: DataFrame, right: DataFrame, key: str, how: str = "left", *,
              rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Join on ``key``: broadcast ``right`` when proven small, else a salted shuffle join."""
     if broadcast_right:
-        joined = left.join(F.broadcast(right), key, how)
-        if how in ("left_semi", "left_anti"):
-            return joined
-        return joined.select(*left.columns, *[c for c in right.columns if c != key])
+        # A join on a renamed key keeps the left columns first and in order.
+        r = F.broadcast(right.withColumnRenamed(key, "_rkey"))
+        joined = left.join(r, F.col(key) == F.col("_rkey"), how)
+        return joined if how in ("left_semi", "left_anti") else joined.drop("_rkey")
     return salted_join(left, right, key, how, heavy=heavy, rows_per_task=rows_per_task)
 
 

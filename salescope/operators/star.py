@@ -25,42 +25,52 @@ from salescope.operators.joins import (
     BROADCAST_ROWS,
     ROWS_PER_TASK,
     broadcast_if_fits,
-    fits_broadcast,
     heavy_keys,
     key_join,
 )
+from salescope.sources import schemas as S
 from salescope.sources.warehouse import Warehouse
 
 
 def _attach(left: DataFrame, right: DataFrame, left_key: str, right_key: str, *, max_rows: int,
-            bound: DataFrame | None = None) -> DataFrame:
-    """Left join of a small, key-unique ``right``; ``right_key`` is not repeated."""
-    r = broadcast_if_fits(right.dropDuplicates([right_key]), max_rows, bound)
-    joined = left.join(r, left[left_key] == r[right_key], "left")
-    return joined.select(*[left[c] for c in left.columns],
-                         *[r[c] for c in right.columns if c != right_key])
+            broadcast: bool | None = None) -> DataFrame:
+    """Left join of ``right`` de-duplicated on ``right_key``, which is not repeated.
+
+    ``right`` is broadcast when ``broadcast`` says so, or, when that is None,
+    after a check that it has at most ``max_rows`` rows.
+    """
+    r = right.dropDuplicates([right_key])
+    if broadcast is None:
+        r = broadcast_if_fits(r, max_rows)
+    elif broadcast:
+        r = F.broadcast(r)
+    # A join on a renamed key keeps the left columns first and in order.
+    r = r.withColumnRenamed(right_key, "_rkey")
+    return left.join(r, F.col(left_key) == F.col("_rkey"), "left").drop("_rkey")
 
 
 def product_hierarchy(product: DataFrame, subcategory: DataFrame, category: DataFrame, *,
-                      max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                      max_broadcast_rows: int = BROADCAST_ROWS, broadcast: bool | None = None) -> DataFrame:
     """One row per cleaned product with its subcategory and category columns.
 
     Inputs are the cleaned dimensions.  Missing matches give nulls; no product
-    is dropped or repeated, and join keys appear once.
+    is dropped or repeated, and join keys appear once.  ``broadcast`` tells
+    whether subcategories and categories are known to be small (None: check).
     """
     with_sub = _attach(product, subcategory, "ProductSubcategoryKey", "ProductSubcategoryKey",
-                       max_rows=max_broadcast_rows)
+                       max_rows=max_broadcast_rows, broadcast=broadcast)
     return _attach(with_sub, category, "ProductCategoryKey", "ProductCategoryKey",
-                   max_rows=max_broadcast_rows)
+                   max_rows=max_broadcast_rows, broadcast=broadcast)
 
 
 def customer_geography(customer: DataFrame, geography: DataFrame, *,
-                       max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                       max_broadcast_rows: int = BROADCAST_ROWS, broadcast: bool | None = None) -> DataFrame:
     """Every cleaned customer (copies stay copies) with its cleaned geography.
 
     A null, 0 or unknown ``GeographyKey`` gives null geography columns.
     """
-    return _attach(customer, geography, "GeographyKey", "GeographyKey", max_rows=max_broadcast_rows)
+    return _attach(customer, geography, "GeographyKey", "GeographyKey", max_rows=max_broadcast_rows,
+                   broadcast=broadcast)
 
 
 @dataclass(frozen=True)
@@ -93,23 +103,27 @@ def wide_sales(w: Warehouse, plan: WidePlan = WidePlan(), sales: DataFrame | Non
     """The wide sales table: one row per fact line, 110 columns.
 
     ``sales`` replaces the raw fact table of ``w`` (for example a micro-batch
-    of a stream); the dimensions always come from ``w``.
+    of a stream); the dimensions always come from ``w``.  Broadcast decisions
+    use the raw table sizes, which bound their cleaned forms.
     """
     dims = clean_dimensions(w)
     fact = C.conform_sales_facts(w.sales if sales is None else sales)
-    products = product_hierarchy(dims["product"], dims["subcategory"], dims["category"],
-                                 max_broadcast_rows=plan.dimension_broadcast_rows)
-    customers = customer_geography(dims["customer"], dims["geography"],
-                                   max_broadcast_rows=plan.dimension_broadcast_rows)
-    small_customers = fits_broadcast(w.customer, plan.customer_broadcast_rows)
+    small = plan.dimension_broadcast_rows
+    products = product_hierarchy(
+        dims["product"], dims["subcategory"], dims["category"], max_broadcast_rows=small,
+        broadcast=w.within(S.SUBCATEGORY, small) and w.within(S.CATEGORY, small))
+    customers = customer_geography(dims["customer"], dims["geography"], max_broadcast_rows=small,
+                                   broadcast=w.within(S.GEOGRAPHY, small))
+    small_customers = w.within(S.CUSTOMER, plan.customer_broadcast_rows)
     heavy = None if small_customers else heavy_keys(fact, "CustomerKey", plan.rows_per_task)
     return denormalize(fact, products, customers, dims["date"], broadcast_customers=small_customers,
-                       heavy=heavy, max_broadcast_rows=plan.dimension_broadcast_rows,
-                       rows_per_task=plan.rows_per_task)
+                       heavy=heavy, broadcast_products=w.within(S.PRODUCT, small),
+                       broadcast_dates=w.within(S.DATE, small), rows_per_task=plan.rows_per_task)
 
 
 def denormalize(fact: DataFrame, products: DataFrame, customers: DataFrame, dates: DataFrame, *,
                 broadcast_customers: bool, heavy: DataFrame | None = None,
+                broadcast_products: bool | None = None, broadcast_dates: bool | None = None,
                 max_broadcast_rows: int = BROADCAST_ROWS,
                 rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Flatten a conformed fact table with prepared dimension tables.
@@ -118,15 +132,16 @@ def denormalize(fact: DataFrame, products: DataFrame, customers: DataFrame, date
     and ``dates`` a cleaned calendar; each is de-duplicated on its key.  Where
     a dimension repeats a column name already present (the geography's
     ``SalesTerritoryKey``), the first column is kept.  ``DateKey`` is dropped,
-    as it equals ``OrderDateKey``.
+    as it equals ``OrderDateKey``.  Unknown broadcast decisions (None) are
+    checked against ``max_broadcast_rows``.
     """
     wide = _attach(fact, _without(products, fact.columns, "ProductKey"), "ProductKey", "ProductKey",
-                   max_rows=max_broadcast_rows)
+                   max_rows=max_broadcast_rows, broadcast=broadcast_products)
     customers = _without(customers, wide.columns, "CustomerKey").dropDuplicates(["CustomerKey"])
     wide = key_join(wide, customers, "CustomerKey", "left",
                     broadcast_right=broadcast_customers, heavy=heavy, rows_per_task=rows_per_task)
     wide = _attach(wide, _without(dates, wide.columns, "DateKey"), "OrderDateKey", "DateKey",
-                   max_rows=max_broadcast_rows)
+                   max_rows=max_broadcast_rows, broadcast=broadcast_dates)
     return C.dedupe_columns(wide, keep="first")
 
 

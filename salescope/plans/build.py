@@ -51,14 +51,18 @@ def conform_sales_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each cleaned product with its subcategory and category."""
-    dims = star.clean_dimensions(warehouse(spark, base_dir))
-    return star.product_hierarchy(dims["product"], dims["subcategory"], dims["category"])
+    w = warehouse(spark, base_dir)
+    dims = star.clean_dimensions(w)
+    small = w.within(S.SUBCATEGORY, star.BROADCAST_ROWS) and w.within(S.CATEGORY, star.BROADCAST_ROWS)
+    return star.product_hierarchy(dims["product"], dims["subcategory"], dims["category"], broadcast=small)
 
 
 def customer_geography(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each cleaned customer with its cleaned geography."""
-    dims = star.clean_dimensions(warehouse(spark, base_dir))
-    return star.customer_geography(dims["customer"], dims["geography"])
+    w = warehouse(spark, base_dir)
+    dims = star.clean_dimensions(w)
+    return star.customer_geography(dims["customer"], dims["geography"],
+                                   broadcast=w.within(S.GEOGRAPHY, star.BROADCAST_ROWS))
 
 
 def wide_sales_table(spark: SparkSession, base_dir: str) -> DataFrame:
