@@ -45,10 +45,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+# Version of the layout of job outputs and streaming checkpoints; a new layout
+# starts from fresh folders instead of resuming from incompatible ones.
+OUTPUT_LAYOUT = "1"
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under ``<checkpoint root>/salescope`` for a job's own output."""
-    base = checkpoint_root(spark)
-    root = base if base.endswith("/salescope") else f"{base}/salescope"
+    """A path under ``<checkpoint root>/salescope/v<layout>`` for a job's own output."""
+    root = f"{checkpoint_root(spark)}/salescope/v{OUTPUT_LAYOUT}"
     return "/".join([root, *[p.strip("/") for p in parts]])
 
 
