@@ -105,9 +105,10 @@ def assembler(columns: Sequence[str], output: str = "features") -> VectorAssembl
     return VectorAssembler(inputCols=list(columns), outputCol=output, handleInvalid="keep")
 
 
-def scaler(input_col: str = "features", output: str = "scaled_features") -> StandardScaler:
-    """Centre and scale by the sample standard deviation; constant features become 0."""
-    return StandardScaler(inputCol=input_col, outputCol=output, withMean=True, withStd=True)
+def scaler(input_col: str = "features", output: str = "scaled_features", with_mean: bool = True) -> StandardScaler:
+    """Scale by the sample standard deviation (and centre unless ``with_mean`` is
+    false, which keeps sparse vectors sparse); constant features become 0."""
+    return StandardScaler(inputCol=input_col, outputCol=output, withMean=with_mean, withStd=True)
 
 
 def fit_encoders(train: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> PipelineModel:
