@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.operators import cleaning as C
+from salescope.operators.partitioning import spread
 from salescope.operators.joins import (
     BROADCAST_ROWS,
     ROWS_PER_TASK,
@@ -79,12 +80,15 @@ class WidePlan:
 
     ``customer_broadcast_rows`` bounds the raw customer table under which the
     customer side is broadcast; ``rows_per_task`` is the most rows of one
-    customer a join task may receive before that customer is salted.
+    customer a join task may receive before that customer is salted;
+    ``spread_small_inputs`` spreads a fact input with fewer partitions than
+    the cluster's parallelism before the joins.
     """
 
     dimension_broadcast_rows: int = BROADCAST_ROWS
     customer_broadcast_rows: int = BROADCAST_ROWS
     rows_per_task: int = ROWS_PER_TASK
+    spread_small_inputs: bool = True
 
 
 def clean_dimensions(w: Warehouse) -> dict[str, DataFrame]:
@@ -108,6 +112,8 @@ def wide_sales(w: Warehouse, plan: WidePlan = WidePlan(), sales: DataFrame | Non
     """
     dims = clean_dimensions(w)
     fact = C.conform_sales_facts(w.sales if sales is None else sales)
+    if plan.spread_small_inputs:
+        fact = spread(fact)
     small = plan.dimension_broadcast_rows
     products = product_hierarchy(
         dims["product"], dims["subcategory"], dims["category"], max_broadcast_rows=small,
