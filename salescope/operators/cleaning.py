@@ -131,6 +131,13 @@ def fill_by_type(df: DataFrame, number: float = 0, text: str | None = "Unknown",
     return df.withColumns(mapping) if mapping else df
 
 
+def parse_dates(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Text columns (those present) to dates: text starting with an ISO
+    ``yyyy-mm-dd`` date gives that date, anything else null, never an error."""
+    present = [c for c in columns if c in df.columns]
+    return df.withColumns({c: V.iso_date(F.col(c)) for c in present}) if present else df
+
+
 def clean_products(product: DataFrame) -> DataFrame:
     """Product dimension: ``NULL`` text to null, products without a valid
     subcategory dropped, numeric text to double with 0.0 for missing, and
@@ -159,11 +166,8 @@ def clean_customers(customer: DataFrame) -> DataFrame:
     """Customer dimension: ``NULL`` text to null, unknown member dropped, ISO date
     text to dates (anything else null, never an error) and gender spelled out.
     Exact copies of rows stay."""
-    df = drop_sentinel_keys(nullify_token(customer), "CustomerKey")
-    return df.withColumns({
-        **{c: V.iso_date(F.col(c)) for c in CUSTOMER_DATE_COLUMNS if c in df.columns},
-        "Gender": V.recode(F.col("Gender"), GENDER_NAMES),
-    })
+    df = parse_dates(drop_sentinel_keys(nullify_token(customer), "CustomerKey"), CUSTOMER_DATE_COLUMNS)
+    return df.withColumn("Gender", V.recode(F.col("Gender"), GENDER_NAMES))
 
 
 def clean_geographies(geography: DataFrame) -> DataFrame:

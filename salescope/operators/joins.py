@@ -151,3 +151,19 @@ def matched_flag(fact: DataFrame, dim: DataFrame, fact_key: str, flag: str, dim_
     joined = key_join(fact, keys, fact_key, "left", broadcast_right=broadcast_dim,
                       heavy=heavy, rows_per_task=rows_per_task)
     return joined.withColumn(flag, F.col("_found").isNull()).drop("_found")
+
+
+def rows_for_keys(rows: DataFrame, keys: DataFrame, key: str, *, broadcast_keys: bool | None = None,
+                  heavy: DataFrame | None = None, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` is among ``keys`` (a semi-join; rows are never multiplied)."""
+    k = keys.select(key).where(F.col(key).isNotNull())
+    if broadcast_keys is None:
+        broadcast_keys = fits_broadcast(k)
+    return key_join(rows, k, key, "left_semi", broadcast_right=broadcast_keys, heavy=heavy,
+                    rows_per_task=rows_per_task)
+
+
+def remaining_keys(keys: DataFrame, taken: DataFrame, key: str) -> DataFrame:
+    """Distinct ``keys`` not in ``taken``."""
+    distinct = keys.select(key).distinct()
+    return distinct.join(taken.select(key), key, "left_anti")

@@ -28,6 +28,7 @@ from salescope.operators.joins import (
     broadcast_if_fits,
     heavy_keys,
     key_join,
+    rows_for_keys,
 )
 from salescope.sources import schemas as S
 from salescope.sources.warehouse import Warehouse
@@ -91,6 +92,25 @@ class WidePlan:
     spread_small_inputs: bool = True
 
 
+def conform_fact(fact: DataFrame, keys: dict[str, tuple[DataFrame, str]], orphans: str = "keep", *,
+                 broadcast: dict[str, bool] | None = None) -> DataFrame:
+    """Fact lines ready for flattening, without the unused reference columns.
+
+    ``keys`` maps a fact key column to (cleaned dimension, its key).  With
+    ``orphans="keep"`` every line stays exactly once (no join runs); with
+    ``"drop"`` only lines whose every key finds a dimension row remain.
+    """
+    out = C.conform_sales_facts(fact)
+    if orphans == "keep":
+        return out
+    if orphans != "drop":
+        raise ValueError("orphans must be 'keep' or 'drop'")
+    for fact_key, (dim, dim_key) in keys.items():
+        out = rows_for_keys(out, dim.select(F.col(dim_key).alias(fact_key)), fact_key,
+                            broadcast_keys=(broadcast or {}).get(fact_key))
+    return out
+
+
 def clean_dimensions(w: Warehouse) -> dict[str, DataFrame]:
     """The six cleaned dimensions by role."""
     return {
