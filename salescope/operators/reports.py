@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.regions import region_of
+from salescope.operators.joins import BROADCAST_ROWS, fits_broadcast, key_join
 
 REGION = "Region"
 COUNTRY = "EnglishCountryRegionName"
@@ -114,16 +115,19 @@ def sales_by_category_year(wide: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_calendar_month(sales: DataFrame, dates: DataFrame) -> DataFrame:
+def sales_by_calendar_month(sales: DataFrame, dates: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Monthly totals through the calendar; lines without a calendar day form
     one group with null year, month and month name.
 
-    ``dates`` is the cleaned calendar, a fixed-size table that is broadcast.
+    ``dates`` is the cleaned calendar, broadcast when ``broadcast`` says so or
+    a size check passes, else joined with a salted shuffle join.
     """
-    cal = F.broadcast(dates.select("DateKey", "CalendarYear", "MonthNumberOfYear", "EnglishMonthName")
-                           .dropDuplicates(["DateKey"]))
+    cal = (dates.select(F.col("DateKey").alias("OrderDateKey"), "CalendarYear", "MonthNumberOfYear",
+                        "EnglishMonthName").dropDuplicates(["OrderDateKey"]))
     lines = sales.select("OrderDateKey", SALES)
-    joined = lines.join(cal, lines["OrderDateKey"] == cal["DateKey"], "left")
+    if broadcast is None:
+        broadcast = fits_broadcast(cal)
+    joined = key_join(lines, cal, "OrderDateKey", "left", broadcast_right=broadcast)
     return joined.groupBy("CalendarYear", "MonthNumberOfYear", "EnglishMonthName").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         exact_sum(SALES, SALES),

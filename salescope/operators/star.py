@@ -25,29 +25,33 @@ from salescope.operators.partitioning import spread
 from salescope.operators.joins import (
     BROADCAST_ROWS,
     ROWS_PER_TASK,
-    broadcast_if_fits,
+    fits_broadcast,
     heavy_keys,
     key_join,
     rows_for_keys,
+    salted_join,
 )
 from salescope.sources import schemas as S
 from salescope.sources.warehouse import Warehouse
 
 
 def _attach(left: DataFrame, right: DataFrame, left_key: str, right_key: str, *, max_rows: int,
-            broadcast: bool | None = None) -> DataFrame:
+            broadcast: bool | None = None, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Left join of ``right`` de-duplicated on ``right_key``, which is not repeated.
 
     ``right`` is broadcast when ``broadcast`` says so, or, when that is None,
-    after a check that it has at most ``max_rows`` rows.
+    after a check that it has at most ``max_rows`` rows.  Otherwise the join
+    is a salted shuffle join, so a key that dominates ``left`` (such as one
+    product on a tenth of all lines) is spread over many tasks.
     """
     r = right.dropDuplicates([right_key])
     if broadcast is None:
-        r = broadcast_if_fits(r, max_rows)
-    elif broadcast:
-        r = F.broadcast(r)
+        broadcast = fits_broadcast(r, max_rows)
+    if not broadcast:
+        return salted_join(left, r.withColumnRenamed(right_key, left_key), left_key, "left",
+                           rows_per_task=rows_per_task)
     # A join on a renamed key keeps the left columns first and in order.
-    r = r.withColumnRenamed(right_key, "_rkey")
+    r = F.broadcast(r.withColumnRenamed(right_key, "_rkey"))
     return left.join(r, F.col(left_key) == F.col("_rkey"), "left").drop("_rkey")
 
 
@@ -162,12 +166,12 @@ def denormalize(fact: DataFrame, products: DataFrame, customers: DataFrame, date
     checked against ``max_broadcast_rows``.
     """
     wide = _attach(fact, _without(products, fact.columns, "ProductKey"), "ProductKey", "ProductKey",
-                   max_rows=max_broadcast_rows, broadcast=broadcast_products)
+                   max_rows=max_broadcast_rows, broadcast=broadcast_products, rows_per_task=rows_per_task)
     customers = _without(customers, wide.columns, "CustomerKey").dropDuplicates(["CustomerKey"])
     wide = key_join(wide, customers, "CustomerKey", "left",
                     broadcast_right=broadcast_customers, heavy=heavy, rows_per_task=rows_per_task)
     wide = _attach(wide, _without(dates, wide.columns, "DateKey"), "OrderDateKey", "DateKey",
-                   max_rows=max_broadcast_rows, broadcast=broadcast_dates)
+                   max_rows=max_broadcast_rows, broadcast=broadcast_dates, rows_per_task=rows_per_task)
     return C.dedupe_columns(wide, keep="first")
 
 

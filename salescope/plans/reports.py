@@ -50,7 +50,7 @@ def sales_by_category_year(spark: SparkSession, base_dir: str) -> DataFrame:
 def sales_by_calendar_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines and sales per calendar month; lines outside the calendar in one null row."""
     w = warehouse(spark, base_dir)
-    return R.sales_by_calendar_month(w.sales, C.clean_dates(w.date))
+    return R.sales_by_calendar_month(w.sales, C.clean_dates(w.date), w.within("date_dim", R.BROADCAST_ROWS))
 
 
 def regional_reports(wide: DataFrame) -> DataFrame:
