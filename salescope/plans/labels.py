@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.functions.dates import month_start
 from salescope.operators import labels as L
 from salescope.operators import metrics as M
 from salescope.operators import reports as R
 from salescope.operators import star
+from salescope.operators.joins import key_join
 from salescope.plans.common import warehouse
 from salescope.sources.warehouse import Warehouse
 
@@ -134,3 +136,34 @@ def weighted_precision_recall_fixed_score(spark: SparkSession, base_dir: str) ->
 def confusion_matrix_fixed_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Four-cell actual-by-predicted line counts of the stand-in prediction."""
     return M.confusion_matrix(stand_in_scores(spark, base_dir), "label", "prediction")
+
+
+def customer_revenue_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue and lines per customer (null key as 0) and order month, to see
+    when customers grow into high-value buyers."""
+    sales = warehouse(spark, base_dir).sales
+    return sales.groupBy(R.customer_key("CustomerKey").alias("CustomerKey"),
+                         month_start(F.col("OrderDate")).alias("order_month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        R.exact_sum("SalesAmount", "revenue").cast("decimal(29,4)"))
+
+
+def high_value_share_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers with sales, high-value customers and their share per sales region.
+
+    Each labelled customer takes the region of its cleaned geography (null
+    when unmapped or unknown); the share is high-value customers over all
+    customers of the region.
+    """
+    w = warehouse(spark, base_dir)
+    customers = customer_table(w, with_split=False).labels()
+    dims = star.clean_dimensions(w)
+    geo = star.customer_geography(dims["customer"], dims["geography"],
+                                  broadcast=w.within("geography_dim", star.BROADCAST_ROWS))
+    regions = R.with_region(geo.dropDuplicates([L.KEY])).select(L.KEY, R.REGION)
+    joined = key_join(customers, regions, L.KEY, "left",
+                      broadcast_right=w.within("customer_dim", star.BROADCAST_ROWS))
+    return joined.groupBy(R.REGION).agg(
+        F.count(F.lit(1)).cast("bigint").alias("customers"),
+        F.count_if(F.col("label") == 1).cast("bigint").alias("high_value_customers"),
+    ).withColumn("high_value_share", F.col("high_value_customers") / F.col("customers"))

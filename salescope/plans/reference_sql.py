@@ -352,3 +352,20 @@ REGION_MONTH_SALES_SQL = _q("""
 SELECT Region, CAST(date_trunc('month', OrderDate) AS DATE) AS order_month, count(*) AS lines,
        CAST(sum(SalesAmount) AS DECIMAL(29,4)) AS SalesAmount
 FROM regional GROUP BY 1, 2""")
+
+CUSTOMER_REVENUE_BY_MONTH_SQL = """
+SELECT coalesce(CustomerKey, 0) AS CustomerKey, CAST(date_trunc('month', OrderDate) AS DATE) AS order_month,
+       count(*) AS lines, CAST(sum(SalesAmount) AS DECIMAL(29,4)) AS revenue
+FROM internet_sales GROUP BY 1, 2"""
+HIGH_VALUE_SHARE_BY_REGION_SQL = _q("""
+, customer_region AS (
+  SELECT CustomerKey,
+         CASE EnglishCountryRegionName
+           WHEN 'United Kingdom' THEN 'Europe' WHEN 'France' THEN 'Europe' WHEN 'Germany' THEN 'Europe'
+           WHEN 'United States' THEN 'Americas' WHEN 'Canada' THEN 'Americas'
+           WHEN 'Australia' THEN 'Oceania' END AS Region
+  FROM one_customer)
+SELECT r.Region, count(*) AS customers, count(*) FILTER (WHERE l.label = 1) AS high_value_customers,
+       CAST(count(*) FILTER (WHERE l.label = 1) AS DOUBLE) / count(*) AS high_value_share
+FROM labels l LEFT JOIN customer_region r ON l.CustomerKey = r.CustomerKey
+GROUP BY r.Region""")
