@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.regions import region_of
-from salescope.operators.joins import BROADCAST_ROWS, fits_broadcast, key_join
+from salescope.operators.joins import fits_broadcast, key_join
 
 REGION = "Region"
 COUNTRY = "EnglishCountryRegionName"

@@ -9,6 +9,7 @@ from salescope.operators import cleaning as C
 from salescope.operators import quality as Q
 from salescope.operators import reports as R
 from salescope.operators import star
+from salescope.operators.joins import BROADCAST_ROWS
 from salescope.plans.common import log, warehouse
 
 
@@ -50,7 +51,7 @@ def sales_by_category_year(spark: SparkSession, base_dir: str) -> DataFrame:
 def sales_by_calendar_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines and sales per calendar month; lines outside the calendar in one null row."""
     w = warehouse(spark, base_dir)
-    return R.sales_by_calendar_month(w.sales, C.clean_dates(w.date), w.within("date_dim", R.BROADCAST_ROWS))
+    return R.sales_by_calendar_month(w.sales, C.clean_dates(w.date), w.within("date_dim", BROADCAST_ROWS))
 
 
 def regional_reports(wide: DataFrame) -> DataFrame:
