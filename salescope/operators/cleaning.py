@@ -120,15 +120,18 @@ def fill_by_type(df: DataFrame, number: float = 0, text: str | None = "Unknown",
     Dates, timestamps and booleans stay null.  ``text=None`` fills numbers only.
     """
     allowed = set(df.columns if columns is None else columns)
-    mapping: dict[str, object] = {}
+    exprs, changed = [], False
     for f in df.schema.fields:
-        if f.name not in allowed:
-            continue
-        if isinstance(f.dataType, NumericType):
-            mapping[f.name] = F.coalesce(F.col(f.name), F.lit(number).cast(f.dataType))
-        elif isinstance(f.dataType, StringType) and text is not None:
-            mapping[f.name] = F.coalesce(F.col(f.name), F.lit(text))
-    return df.withColumns(mapping) if mapping else df
+        name = V.quoted(f.name)
+        if f.name in allowed and isinstance(f.dataType, NumericType):
+            exprs.append(f"coalesce({name}, CAST({number!r} AS {f.dataType.simpleString()})) AS {name}")
+            changed = True
+        elif f.name in allowed and isinstance(f.dataType, StringType) and text is not None:
+            exprs.append(f"coalesce({name}, {V.sql_string(text)}) AS {name}")
+            changed = True
+        else:
+            exprs.append(name)
+    return df.selectExpr(*exprs) if changed else df
 
 
 def parse_dates(df: DataFrame, columns: Iterable[str]) -> DataFrame:
