@@ -15,13 +15,18 @@ from pyspark.sql import SparkSession
 # Settings a job runner should use for these workloads.  Adaptive execution
 # re-plans joins and coalesces shuffle partitions at run time and splits skewed
 # sort-merge join partitions; the session time zone is pinned so that
-# timestamp_ntz columns never shift.
+# timestamp_ntz columns never shift; streaming state (one running total per
+# customer) lives in RocksDB, off the JVM heap; unreferenced checkpoints are
+# cleaned up.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
