@@ -66,8 +66,8 @@ def attach_customers(rows: DataFrame, customers: DataFrame, columns: list[str],
     heavy = None
     if not small and lines in table.columns:
         heavy = (table.where(F.col(lines) >= rows_per_task)
-                      .select(key, F.col(lines).alias(ROWS))
-                      .orderBy(F.desc(ROWS), key).limit(MAX_HEAVY_KEYS))
+                      .select(F.col(key).alias("_ck"), F.col(lines).alias(ROWS))
+                      .orderBy(F.desc(ROWS), "_ck").limit(MAX_HEAVY_KEYS))
     keyed = rows.withColumn("_ck", customer_key(key))
     right = table.drop(lines).withColumnRenamed(key, "_ck")
     joined = key_join(keyed, right, "_ck", "inner", broadcast_right=small, heavy=heavy,

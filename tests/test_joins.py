@@ -9,6 +9,7 @@ from salescope.operators.joins import (
     key_join,
     matched_flag,
     orphan_rows,
+    rows_for_keys,
     salted_join,
 )
 
@@ -65,3 +66,37 @@ def test_fits_broadcast_reads_a_bounded_prefix(spark):
 def test_heavy_keys_are_bounded(spark):
     df = spark.range(1000).select((F.col("id") % 10).alias("k"))
     assert heavy_keys(df, "k", min_rows=1, max_keys=3).count() == 3
+
+
+def test_labels_attach_the_same_with_salting(spark, data_dir):
+    from salescope.operators.labels import attach_customers, customer_activity, label_high_value
+    from salescope.sources.warehouse import load_warehouse
+    sales = load_warehouse(spark, f"{data_dir}/odd").sales
+    customers = label_high_value(customer_activity(sales), 1000)
+    broadcast = attach_customers(sales, customers, ["label"])
+    salted = attach_customers(sales, customers, ["label"], broadcast_rows=1, rows_per_task=20)
+    assert salted.count() == sales.count()
+    assert sorted(salted.collect(), key=str) == sorted(broadcast.collect(), key=str)
+
+
+def test_other_joins_agree_when_salted(spark, data_dir):
+    from salescope.operators import cleaning as C
+    from salescope.operators import quality as Q
+    from salescope.operators import reports as R
+    from salescope.sources.warehouse import load_warehouse
+    w = load_warehouse(spark, f"{data_dir}/odd")
+    customers = C.clean_customers(w.customer)
+
+    def edges(broadcast):
+        return [Q.Edge("customer", "CustomerKey", customers, "CustomerKey", broadcast),
+                Q.Edge("date", "OrderDateKey", C.clean_dates(w.date), "DateKey", broadcast)]
+    heavy = {"CustomerKey": heavy_keys(w.sales, "CustomerKey", min_rows=5)}
+    plain = Q.flag_orphans(w.sales, edges(True))
+    salted = Q.flag_orphans(w.sales, edges(False), heavy=heavy)
+    assert sorted(salted.collect(), key=str) == sorted(plain.collect(), key=str)
+    months = R.sales_by_calendar_month(w.sales, C.clean_dates(w.date), broadcast=False)
+    assert sorted(months.collect(), key=str) == sorted(
+        R.sales_by_calendar_month(w.sales, C.clean_dates(w.date), broadcast=True).collect(), key=str)
+    kept = rows_for_keys(w.sales, customers, "CustomerKey", broadcast_keys=False,
+                         heavy=heavy["CustomerKey"], rows_per_task=5)
+    assert kept.count() == rows_for_keys(w.sales, customers, "CustomerKey", broadcast_keys=True).count()
