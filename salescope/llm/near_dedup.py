@@ -36,7 +36,7 @@ from salescope.llm.staging import staged
 
 BANDS = 20
 ROWS = 4
-SKETCH_WORDS = 4  # 64-bit words of one-bit coordinates that estimate a similarity
+SKETCH_WORDS = 12  # 64-bit words of one-bit coordinates that estimate a similarity
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 
 
@@ -152,14 +152,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
     classes = worded.groupBy("n", "h1", "h2").agg(F.min("key").alias("rep"), F.first("bands").alias("bands"))
     classes = staged(classes, "classes")
 
-    rows = classes.select("rep", "n", F.explode("bands").alias("band"))
+    rows = classes.select("rep", "n", "bands", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     rows = staged(rows.join(shared, "band"), "buckets")
     weight = rows.groupBy("rep").agg(F.sum("members").alias("weight"))
     sets = staged(_sets(texts.join(weight.select(F.col("rep").alias("key")), "key", "left_semi"))
                   .dropDuplicates(["key"]), "sets")
     rows = (rows.join(weight, "rep").join(sets.select(F.col("key").alias("rep"), *SKETCH), "rep")
-            .select("band", F.struct("weight", "rep", "n", *SKETCH).alias("x")))
+            .select("band", F.struct("weight", "rep", "n", *SKETCH, "bands").alias("x")))
     # The document that shares most buckets is the likeliest centre of its group; two
     # more, different ones in each band, reach the members that lie far from it.
     chance = F.xxhash64("band", "x.rep")
@@ -180,7 +180,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
                .select("band", F.col("x").alias("y"), F.col("component").alias("of_y"), "main"))
     rest = (outside.join(placed, "band")
             .where((F.col("of_y") != F.col("component")) & _promising("x", "y", percent)
-                   & ((F.col("component") == F.col("main")) | (F.col("y.rep") < F.col("x.rep"))))
+                   & ((F.col("component") == F.col("main")) | (F.col("y.rep") < F.col("x.rep")))
+                   # Each pair comes from the first of the buckets that it shares.
+                   & (F.get(F.array_intersect("x.bands", "y.bands"), F.lit(0)) == F.col("band")))
             .select(_pair("x.rep", "y.rep")).distinct())
     links = links.unionByName(_confirmed(rest, sets, percent))
 

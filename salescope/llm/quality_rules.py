@@ -143,3 +143,14 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = WEB_TEXT_RULES,
     """``docs`` with its metrics, the names of the failed rules and ``passed``."""
     judged = text_metrics(docs, text).withColumn("failed_rules", compile_rules(rules))
     return judged.withColumn("passed", F.size("failed_rules") == 0)
+
+
+def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = WEB_TEXT_RULES, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that pass all rules, with their own columns.
+
+    An exploded list of one or no element does the filtering: Spark would push a
+    plain condition below the projections and compute their steps many times over.
+    """
+    judged = judge_quality(docs.withColumn("__row", F.struct(*docs.columns)), rules, text)
+    one = F.when(F.col("passed"), F.array(F.lit(True)))
+    return judged.select("__row", F.explode(one)).select("__row.*")
