@@ -42,9 +42,12 @@ def suffix_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the sample whose tokens have the wanted shares of source, language and topic."""
+    """Draw a sample whose tokens have the wanted shares of source, language and topic.
+
+    Values too scarce for their share stay below it; the others aren't cut down for them.
+    """
     topics = docs.withColumn("topic", mixing.text_topic(F.col("text")))
-    return mixing.mix_documents(topics, MIX).where("selected").select(docs.columns)
+    return mixing.mix_documents(topics, MIX, shortfall=0.4).where("selected").select(docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

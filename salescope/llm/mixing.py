@@ -4,7 +4,7 @@ Iterative proportional fitting: the token weights of the (source, language,
 topic) cells are scaled to each set of target shares in turn until all hold at
 once.  The quotient of fitted and actual weight, times a common factor, is the
 probability with which a cell's documents are sampled.  No document is repeated, so
-the factor is as large as it can be while cells with at most ``SHORTFALL`` of the
+the factor is as large as it can be while cells with at most ``shortfall`` of the
 fitted tokens are taken whole and may fall short of their share.
 
 Targets name the values that matter; all other values and nulls fall under
@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 OTHER = "*other*"
 CHARS_PER_TOKEN = 4
 ROUNDS = 100
-SHORTFALL = 0.05
 
 
 def token_weight(text: Column) -> Column:
@@ -65,16 +64,16 @@ def rake(cells: np.ndarray, marginals: list[tuple[np.ndarray, np.ndarray]], roun
     return fitted
 
 
-def probabilities(actual: np.ndarray, fitted: np.ndarray) -> np.ndarray:
+def probabilities(actual: np.ndarray, fitted: np.ndarray, shortfall: float) -> np.ndarray:
     """Sampling rates of the cells whose weights are ``actual`` and should be in ratio ``fitted``."""
     scale = fitted / actual
     order = np.argsort(-scale)
-    short = np.cumsum(fitted[order]) > SHORTFALL * fitted.sum()
+    short = np.cumsum(fitted[order]) > shortfall * fitted.sum()
     return np.minimum(1.0, scale / scale[order[np.argmax(short)]])
 
 
 def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], key: str = "doc_id",
-                  text: str = "text", seed: int = 17) -> DataFrame:
+                  text: str = "text", seed: int = 17, shortfall: float = 0.05) -> DataFrame:
     """``docs`` with ``tokens``, ``probability`` and ``selected``.
 
     ``targets`` maps each column to the target shares of its values.
@@ -91,7 +90,7 @@ def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], k
         marginals.append((cells[name].map(place).to_numpy(dtype=int),
                           np.array([max(shares.get(v, 0.0), 1e-9) for v in values])))
     if len(cells):
-        cells["__p"] = probabilities(cells["tokens"].to_numpy(), rake(cells["tokens"].to_numpy(), marginals))
+        cells["__p"] = probabilities(cells["tokens"].to_numpy(), rake(cells["tokens"].to_numpy(), marginals), shortfall)
     else:
         cells["__p"] = []
     schema = ", ".join([*[f"{n} string" for n in named], "__p double"])
