@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 BUCKETS = 1 << 20
 SAMPLE_ROWS = 20_000  # most labelled documents the model is fitted on
 TERMS = 1_024         # hashed terms that tell most about the label
+CHANCE = 3.0          # standard deviations within which a term's share of toxic texts is chance
 FACTORS = 4
 EPOCHS = 12
 _WORD = re.compile(r"\w+")
@@ -73,7 +74,7 @@ def telling_terms(docs: list[np.ndarray], toxic: np.ndarray, count: int) -> np.n
     share = toxic.mean()
     signal = np.abs(bad - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
     best = np.argsort(-signal, kind="stable")[:count]
-    return np.sort(best[signal[best] > 0])
+    return np.sort(best[signal[best] > CHANCE])
 
 
 def fit(docs: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> FactorizationMachine:
