@@ -34,6 +34,7 @@ END = 1
 DTYPE = np.dtype("<u2")     # holds the ids of vocabularies up to 65,536
 SHARD_SEQUENCES = 4_096     # 16 MB a shard
 ROUNDS = 4
+MOST_BROADCAST = 1_000_000
 
 
 def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -97,6 +98,9 @@ def write_token_shards(docs: DataFrame, tokenizer: str, folder: str, seed: int =
               .join(counts.groupBy("block").agg(F.sum("n").alias("m"))
                     .select("block", F.coalesce(F.sum("m").over(blocks), F.lit(0)).alias("b")), "block")
               .select("task", (F.col("a") + F.col("b")).alias("first")))
+    # Sixteen bytes for each task: sent to all executors unless there are very many.
+    if starts.count() <= MOST_BROADCAST:
+        starts = F.broadcast(starts)
     total = sequences.count()
 
     @F.pandas_udf("long")
