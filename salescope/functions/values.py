@@ -24,36 +24,11 @@ from pyspark.sql.types import (
 ISO_DATE_PREFIX = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 
-def token_to_null(c: Column, token: str = "NULL") -> Column:
-    """The exact, case-sensitive text ``token`` becomes null; other text stays."""
-    return F.nullif(c, F.lit(token))
-
-
-def zero_to_null(c: Column, data_type: DataType) -> Column | None:
-    """The column's own zero becomes null: text ``0``, numeric 0 or boolean false.
-
-    Returns None for types that have no zero marker (dates, timestamps, binary),
-    which are left unchanged.
-    """
-    if isinstance(data_type, StringType):
-        return F.nullif(c, F.lit("0"))
-    if isinstance(data_type, NumericType):
-        return F.nullif(c, F.lit(0).cast(data_type))
-    if isinstance(data_type, BooleanType):
-        return F.nullif(c, F.lit(False))
-    return None
-
-
 def iso_date(c: Column) -> Column:
     """Date of text that starts with an ISO ``yyyy-mm-dd`` date; null otherwise."""
     return F.try_to_date(F.regexp_extract(c, ISO_DATE_PREFIX, 1), "yyyy-MM-dd")
 
 
-def number_or_zero(c: Column) -> Column:
-    """Numeric text as double; null and non-numeric text as 0.0."""
-    return F.coalesce(c.try_cast("double"), F.lit(0.0))
-
-
 def recode(c: Column, mapping: dict[str, str]) -> Column:
     """Replace exact matches by their mapped value; other values and null pass through."""
     out = None
@@ -71,11 +46,3 @@ def quoted(name: str) -> str:
 def sql_string(text: str) -> str:
     """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def is_temporal(data_type: DataType) -> bool:
-    return isinstance(data_type, (DateType, TimestampType, TimestampNTZType))
-
-
-def string_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]

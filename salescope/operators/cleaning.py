@@ -68,6 +68,10 @@ def drop_sentinel_keys(df: DataFrame, key: str, sentinel: int = 0) -> DataFrame:
     return df.where(F.col(key) != F.lit(sentinel))
 
 
+# Numbers as people write them; a cast alone would also take NaN, Infinity and 1d.
+DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def fill_numeric(df: DataFrame, columns: Iterable[str], value: float = 0, cast: bool = True) -> DataFrame:
     """Fill nulls in ``columns`` (those present) with ``value``.
 
@@ -80,7 +84,8 @@ def fill_numeric(df: DataFrame, columns: Iterable[str], value: float = 0, cast:
     for c in present:
         if types[c] == "string":
             if cast:
-                replace[c] = F.coalesce(F.col(c).try_cast("double"), F.lit(float(value)))
+                replace[c] = F.coalesce(
+                    F.when(F.col(c).rlike(DECIMAL_TEXT), F.col(c)).try_cast("double"), F.lit(float(value)))
         else:
             replace[c] = F.coalesce(F.col(c), F.lit(value).cast(types[c]))
     return df.withColumns(replace) if replace else df

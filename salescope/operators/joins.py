@@ -29,8 +29,9 @@ ROWS = "_rows"
 BROADCAST_ROWS = 100_000
 # Default number of rows of one key that a single join task may receive.
 ROWS_PER_TASK = 1_000_000
-# Upper bound on the number of heavy keys that are salted.
-MAX_HEAVY_KEYS = 1_000
+# Columns that tell sales lines apart; salts come from them where they exist, so that
+# a join reads no column for the salt that it wouldn't read anyway.
+LINE_COLUMNS = ("SalesOrderNumber", "SalesOrderLineNumber")
 # Upper bound on salt buckets per key (a key of 2**16 tasks' worth of rows).
 MAX_SALTS = 1 << 16
 # Salt buckets for rows whose key is null.
@@ -40,34 +41,21 @@ NULL_SALTS = 64
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
     """True when ``df`` holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the answer is no.
+    Counting reads no columns and is summed up in every task, so no rows move.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
-def broadcast_if_fits(df: DataFrame, max_rows: int = BROADCAST_ROWS, bound: DataFrame | None = None) -> DataFrame:
-    """``broadcast(df)`` when ``bound`` (default ``df``) has at most ``max_rows`` rows.
-
-    ``bound`` lets a caller check a cheap upper bound instead, such as the raw
-    table that a cleaned dimension was filtered from.
-    """
-    return F.broadcast(df) if fits_broadcast(df if bound is None else bound, max_rows) else df
-
-
-def heavy_keys(df: DataFrame, key: str, min_rows: int = ROWS_PER_TASK,
-               max_keys: int = MAX_HEAVY_KEYS) -> DataFrame:
+def heavy_keys(df: DataFrame, key: str, min_rows: int = ROWS_PER_TASK) -> DataFrame:
     """Keys of ``df`` held by at least ``min_rows`` rows, with their row counts.
 
-    At most ``max_keys`` keys are returned (the largest ones), so the result is
-    always small enough to broadcast.  The count is a map-side combined
+    There is at most one such key for every ``min_rows`` rows, so the result is
+    small enough to broadcast.  The count is a map-side combined
     aggregate, so the hot keys themselves cause no skew here.
     """
     return (df.where(F.col(key).isNotNull())
               .groupBy(key).agg(F.count(F.lit(1)).alias(ROWS))
-              .where(F.col(ROWS) >= min_rows)
-              .orderBy(F.desc(ROWS), F.col(key))
-              .limit(max_keys))
+              .where(F.col(ROWS) >= min_rows))
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "left", *,
@@ -89,7 +77,7 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
         F.col(key),
         F.least(F.lit(MAX_SALTS), F.greatest(F.lit(1), F.ceil(F.col(ROWS) / F.lit(rows_per_task))))
          .cast("int").alias(SALTS)))
-    hash_cols = [F.col(c) for c in (salt_columns or left.columns)]
+    hash_cols = [F.col(c) for c in (salt_columns or [c for c in LINE_COLUMNS if c in left.columns] or left.columns)]
     row_hash = F.xxhash64(*hash_cols)
     left_salted = (left.join(salts, key, "left")
                    .withColumn(SALT, F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(NULL_SALTS)))

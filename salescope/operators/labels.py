@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.operators.joins import BROADCAST_ROWS, MAX_HEAVY_KEYS, ROWS, ROWS_PER_TASK, fits_broadcast, key_join
+from salescope.operators.joins import BROADCAST_ROWS, ROWS, ROWS_PER_TASK, fits_broadcast, key_join
 from salescope.operators.reports import SALES, customer_key
 from salescope.operators.selection import exact_quantile, hash_split
 
@@ -66,8 +66,7 @@ def attach_customers(rows: DataFrame, customers: DataFrame, columns: list[str],
     heavy = None
     if not small and lines in table.columns:
         heavy = (table.where(F.col(lines) >= rows_per_task)
-                      .select(F.col(key).alias("_ck"), F.col(lines).alias(ROWS))
-                      .orderBy(F.desc(ROWS), "_ck").limit(MAX_HEAVY_KEYS))
+                      .select(F.col(key).alias("_ck"), F.col(lines).alias(ROWS)))
     keyed = rows.withColumn("_ck", customer_key(key))
     right = table.drop(lines).withColumnRenamed(key, "_ck")
     joined = key_join(keyed, right, "_ck", "inner", broadcast_right=small, heavy=heavy,

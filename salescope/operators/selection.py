@@ -70,11 +70,6 @@ def exact_quantile(df: DataFrame, column: str, p: float, **kwargs):
     return kth_smallest(df, column, k, **kwargs)
 
 
-def approx_quantile(df: DataFrame, column: str, p: float, rel_error: float = 0.01) -> Column:
-    """Aggregate: an observed value whose rank is within ``rel_error * n`` of ``p * n``."""
-    return F.percentile_approx(F.col(column), p, int(round(1 / rel_error)))
-
-
 def seeded_hash(key: Column, seed: int) -> Column:
     """Hex MD5 of ``"<seed>:<key>"``: a stable, portable ordering of keys."""
     return F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.config import checkpoint_root
 from salescope.functions.dates import month_start
 from salescope.operators import labels as L
 from salescope.operators import metrics as M
@@ -42,6 +43,7 @@ def customer_table(w: Warehouse, *, exact: bool = True, with_split: bool = True)
     The aggregate is checkpointed to the session's checkpoint folder, which
     cuts its lineage before the threshold search runs several small jobs over it.
     """
+    checkpoint_root(w.sales.sparkSession)  # sets a folder where a local session has none
     activity = L.customer_activity(w.sales).checkpoint(eager=True)
     threshold = L.revenue_threshold(activity, HIGH_VALUE_QUANTILE, 0.0 if exact else 0.01)
     table = L.label_high_value(activity, threshold)
@@ -62,6 +64,7 @@ def distinct_sales_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revenue_threshold_exact(spark: SparkSession, base_dir: str) -> DataFrame:
     """The exact 70th-percentile customer revenue (an observed value)."""
+    checkpoint_root(spark)
     activity = L.customer_activity(warehouse(spark, base_dir).sales).checkpoint(eager=True)
     t = L.revenue_threshold(activity, HIGH_VALUE_QUANTILE, 0.0)
     out = spark.range(1).select(F.lit(t).cast("decimal(29,4)").alias("threshold"))

@@ -7,7 +7,6 @@ Catalyst sees exact types and pushes filters and column pruning into the scan.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,20 +37,16 @@ class Warehouse:
     customer: DataFrame
     geography: DataFrame
     date: DataFrame
-    _bounds: dict = field(default_factory=dict, compare=False, repr=False)
+    _rows: dict = field(default_factory=dict, compare=False, repr=False)
 
     def within(self, table: str, max_rows: int) -> bool:
         """True when raw ``table`` holds at most ``max_rows`` rows.
 
-        The first call checks all seven tables, each reading at most
-        ``max_rows + 1`` rows, as concurrent jobs; answers are kept.
+        The row count comes from the Parquet footers; it is kept.
         """
-        if max_rows not in self._bounds:
-            tables = self.tables()
-            with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-                counts = dict(zip(tables, pool.map(lambda df: df.limit(max_rows + 1).count(), tables.values())))
-            self._bounds[max_rows] = {name: n <= max_rows for name, n in counts.items()}
-        return self._bounds[max_rows][table]
+        if table not in self._rows:
+            self._rows[table] = self.tables()[table].count()
+        return self._rows[table] <= max_rows
 
     def tables(self) -> dict[str, DataFrame]:
         """The seven tables by their warehouse names, fact first."""

@@ -63,9 +63,10 @@ def test_fits_broadcast_reads_a_bounded_prefix(spark):
     assert fits_broadcast(df, 1000) and not fits_broadcast(df, 999)
 
 
-def test_heavy_keys_are_bounded(spark):
+def test_every_heavy_key_is_found(spark):
     df = spark.range(1000).select((F.col("id") % 10).alias("k"))
-    assert heavy_keys(df, "k", min_rows=1, max_keys=3).count() == 3
+    assert heavy_keys(df, "k", min_rows=100).count() == 10
+    assert heavy_keys(df, "k", min_rows=101).count() == 0
 
 
 def test_labels_attach_the_same_with_salting(spark, data_dir):
