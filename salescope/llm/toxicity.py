@@ -34,7 +34,9 @@ SAMPLE_ROWS = 20_000  # most labelled documents the model is fitted on
 TERMS = 1_024         # hashed terms that tell most about the label
 CHANCE = 3.0          # standard deviations within which a term's share of toxic texts is chance
 FACTORS = 4
-EPOCHS = 12
+EPOCHS = 12           # passes over the sample, more if it is small
+LEAST_STEPS = 600
+BATCH = 512
 _WORD = re.compile(r"\w+")
 
 
@@ -92,10 +94,10 @@ def fit(docs: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> Factorizati
         present[row, machine.places(buckets)] = 1
     weight = np.where(toxic, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
     sums = {"b": 1e-6, "w": np.full(len(terms), 1e-6), "v": np.full(machine.factors.shape, 1e-6)}
-    for _ in range(EPOCHS):
+    for _ in range(max(EPOCHS, LEAST_STEPS // -(-len(docs) // BATCH))):
         order = random.permutation(len(docs))
-        for start in range(0, len(order), 512):
-            pick = order[start:start + 512]
+        for start in range(0, len(order), BATCH):
+            pick = order[start:start + BATCH]
             x = present[pick]
             total = x @ machine.factors
             z = machine.bias + x @ machine.weights + 0.5 * ((total ** 2).sum(1) - x @ (machine.factors ** 2).sum(1))
