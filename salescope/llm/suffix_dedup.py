@@ -190,7 +190,8 @@ def repeated_spans(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``doc`` and ``spans`` (pairs of byte offsets) of the repeated text in rows of ``doc``, ``text``."""
     places = "start long, windows long, lead long, anchor long, content long"
     anchors = texts.mapInPandas(_anchors, f"doc long, {places}")
-    twice = anchors.groupBy("anchor").agg(F.count("*").alias("found")).where("found > 1")
+    # As a table of its own, so that Spark can split the join's part that holds a very common anchor.
+    twice = staged(anchors.groupBy("anchor").agg(F.count("*").alias("found")).where("found > 1"), "counts")
     hits = staged(anchors.join(twice, "anchor"), "anchors")
 
     place = F.struct("doc", "start", "windows", "lead")
