@@ -15,6 +15,7 @@ salted shuffle join that spreads heavy customers over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -127,9 +128,21 @@ def clean_dimensions(w: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def wide_sales(w: Warehouse, plan: WidePlan = WidePlan(), sales: DataFrame | None = None) -> DataFrame:
+def cleaned_tables(w: Warehouse) -> dict[str, DataFrame]:
+    """The seven cleaned tables by their warehouse names, fact first."""
+    dims = clean_dimensions(w)
+    return {S.SALES_FACT: C.conform_sales_facts(w.sales), S.PRODUCT: dims["product"],
+            S.SUBCATEGORY: dims["subcategory"], S.CATEGORY: dims["category"], S.CUSTOMER: dims["customer"],
+            S.GEOGRAPHY: dims["geography"], S.DATE: dims["date"]}
+
+
+def wide_sales(w: Warehouse, plan: WidePlan = WidePlan(), sales: DataFrame | None = None,
+               columns: Sequence[str] | None = None) -> DataFrame:
     """The wide sales table: one row per fact line, 110 columns.
 
+    With ``columns`` it has only these, and only the dimensions that supply
+    them are joined.
+
     ``sales`` replaces the raw fact table of ``w`` (for example a micro-batch
     of a stream); the dimensions always come from ``w``.  Broadcast decisions
     use the raw table sizes, which bound their cleaned forms.
@@ -148,14 +161,15 @@ def wide_sales(w: Warehouse, plan: WidePlan = WidePlan(), sales: DataFrame | Non
     heavy = None if small_customers else heavy_keys(fact, "CustomerKey", plan.rows_per_task)
     return denormalize(fact, products, customers, dims["date"], broadcast_customers=small_customers,
                        heavy=heavy, broadcast_products=w.within(S.PRODUCT, small),
-                       broadcast_dates=w.within(S.DATE, small), rows_per_task=plan.rows_per_task)
+                       broadcast_dates=w.within(S.DATE, small), rows_per_task=plan.rows_per_task,
+                       columns=columns)
 
 
 def denormalize(fact: DataFrame, products: DataFrame, customers: DataFrame, dates: DataFrame, *,
                 broadcast_customers: bool, heavy: DataFrame | None = None,
                 broadcast_products: bool | None = None, broadcast_dates: bool | None = None,
                 max_broadcast_rows: int = BROADCAST_ROWS,
-                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                rows_per_task: int = ROWS_PER_TASK, columns: Sequence[str] | None = None) -> DataFrame:
     """Flatten a conformed fact table with prepared dimension tables.
 
     ``products`` is a product hierarchy, ``customers`` a customer geography
@@ -163,19 +177,27 @@ def denormalize(fact: DataFrame, products: DataFrame, customers: DataFrame, date
     a dimension repeats a column name already present (the geography's
     ``SalesTerritoryKey``), the first column is kept.  ``DateKey`` is dropped,
     as it equals ``OrderDateKey``.  Unknown broadcast decisions (None) are
-    checked against ``max_broadcast_rows``.
+    checked against ``max_broadcast_rows``.  With ``columns`` the result has
+    only these, and a dimension that supplies none of them isn't joined.
     """
-    wide = _attach(fact, _without(products, fact.columns, "ProductKey"), "ProductKey", "ProductKey",
-                   max_rows=max_broadcast_rows, broadcast=broadcast_products, rows_per_task=rows_per_task)
-    customers = _without(customers, wide.columns, "CustomerKey").dropDuplicates(["CustomerKey"])
-    wide = key_join(wide, customers, "CustomerKey", "left",
-                    broadcast_right=broadcast_customers, heavy=heavy, rows_per_task=rows_per_task)
-    wide = _attach(wide, _without(dates, wide.columns, "DateKey"), "OrderDateKey", "DateKey",
-                   max_rows=max_broadcast_rows, broadcast=broadcast_dates, rows_per_task=rows_per_task)
-    return C.dedupe_columns(wide, keep="first")
-
-
-def _without(dim: DataFrame, present: list[str], key: str) -> DataFrame:
-    """``dim`` without the non-key columns whose names are already ``present``."""
-    clash = [c for c in dim.columns if c in present and c != key]
-    return dim.drop(*clash) if clash else dim
+    wide = fact
+    products = _supplied(products, wide.columns, "ProductKey", columns)
+    if products is not None:
+        wide = _attach(wide, products, "ProductKey", "ProductKey", max_rows=max_broadcast_rows,
+                       broadcast=broadcast_products, rows_per_task=rows_per_task)
+    customers = _supplied(customers, wide.columns, "CustomerKey", columns)
+    if customers is not None:
+        wide = key_join(wide, customers.dropDuplicates(["CustomerKey"]), "CustomerKey", "left",
+                        broadcast_right=broadcast_customers, heavy=heavy, rows_per_task=rows_per_task)
+    dates = _supplied(dates, wide.columns, "DateKey", columns)
+    if dates is not None:
+        wide = _attach(wide, dates, "OrderDateKey", "DateKey", max_rows=max_broadcast_rows,
+                       broadcast=broadcast_dates, rows_per_task=rows_per_task)
+    wide = C.dedupe_columns(wide, keep="first")
+    return wide if columns is None else wide.select(*columns)
+
+
+def _supplied(dim: DataFrame, present: list[str], key: str, columns: Sequence[str] | None) -> DataFrame | None:
+    """``key`` and the columns that ``dim`` adds to those ``present``; None if it adds none of ``columns``."""
+    new = [c for c in dim.columns if c not in present and c != key and (columns is None or c in columns)]
+    return dim.select(key, *new) if new else None

@@ -117,9 +117,11 @@ def cleaning_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     })
 
 
-def table_preview(spark: SparkSession, base_dir: str, table: str = S.SALES_FACT, n: int = 5) -> DataFrame:
-    """``n`` sample rows of a raw table, to confirm it loaded."""
-    return Q.preview(warehouse(spark, base_dir).tables()[table], n)
+def table_preview(spark: SparkSession, base_dir: str, table: str = S.SALES_FACT, n: int = 5,
+                  cleaned: bool = False) -> DataFrame:
+    """``n`` sample rows of a raw or cleaned table, to confirm it loaded."""
+    w = warehouse(spark, base_dir)
+    return Q.preview((star.cleaned_tables(w) if cleaned else w.tables())[table], n)
 
 
 def sales_with_region(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -79,6 +79,9 @@ QUERIES: dict[str, Query] = {
     "wide_sales_merge": streams.wide_sales_merge,
     "customer_revenue_by_month": labels.customer_revenue_by_month,
     "high_value_share_by_region": labels.high_value_share_by_region,
+    "customer_retention_by_cohort": reports.customer_retention_by_cohort,
+    "products_bought_together": reports.products_bought_together,
+    "sales_restatement_by_month": revisions.sales_restatement_by_month,
 }
 
 

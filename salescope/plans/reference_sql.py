@@ -369,3 +369,36 @@ SELECT r.Region, count(*) AS customers, count(*) FILTER (WHERE l.label = 1) AS h
        CAST(count(*) FILTER (WHERE l.label = 1) AS DOUBLE) / count(*) AS high_value_share
 FROM labels l LEFT JOIN customer_region r ON l.CustomerKey = r.CustomerKey
 GROUP BY r.Region""")
+
+CUSTOMER_RETENTION_SQL = """
+WITH lines AS (
+  SELECT CustomerKey, SalesAmount, CAST(date_trunc('month', OrderDate) AS DATE) AS month,
+         CAST(date_trunc('month', min(OrderDate) OVER (PARTITION BY CustomerKey)) AS DATE) AS cohort_month
+  FROM internet_sales), cohorts AS (
+  SELECT cohort_month, count(DISTINCT CustomerKey) AS cohort_customers FROM lines GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+       any_value(cohort_customers) AS cohort_customers, count(DISTINCT CustomerKey) AS active_customers,
+       CAST(sum(SalesAmount) AS DECIMAL(29,4)) AS SalesAmount
+FROM lines JOIN cohorts USING (cohort_month) GROUP BY 1, 2"""
+SALES_RESTATEMENT_SQL = """
+WITH ranked AS (
+  SELECT CAST(date_trunc('month', OrderDate) AS DATE) AS order_month, SalesAmount,
+         row_number() OVER (PARTITION BY SalesOrderNumber, SalesOrderLineNumber, RevisionNumber) AS copy,
+         RevisionNumber = max(RevisionNumber) OVER (PARTITION BY SalesOrderNumber, SalesOrderLineNumber) AS latest
+  FROM internet_sales)
+SELECT order_month, CAST(sum(SalesAmount) AS DECIMAL(29,4)) AS reported_amount,
+       CAST(coalesce(sum(SalesAmount) FILTER (copy > 1), 0) AS DECIMAL(29,4)) AS resent_amount,
+       CAST(coalesce(sum(SalesAmount) FILTER (copy = 1 AND NOT latest), 0) AS DECIMAL(29,4)) AS superseded_amount,
+       CAST(coalesce(sum(SalesAmount) FILTER (copy = 1 AND latest), 0) AS DECIMAL(29,4)) AS corrected_amount
+FROM ranked GROUP BY 1"""
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH clean AS ({CLEAN_PRODUCTS_SQL}), held AS (
+  SELECT DISTINCT s.SalesOrderNumber AS o, p.EnglishProductName AS name
+  FROM internet_sales s JOIN clean p USING (ProductKey) WHERE p.EnglishProductName IS NOT NULL), orders AS (
+  SELECT name, count(*) AS n FROM held GROUP BY 1), pairs AS (
+  SELECT a.name AS product_a, b.name AS product_b, count(*) AS orders_together
+  FROM held a JOIN held b ON a.o = b.o AND a.name < b.name GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together, x.n AS orders_a, y.n AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT o) FROM held)
+       / (CAST(x.n AS DOUBLE) * y.n) AS lift
+FROM pairs JOIN orders x ON x.name = product_a JOIN orders y ON y.name = product_b"""

@@ -6,46 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import cleaning as C
-from salescope.operators import quality as Q
 from salescope.operators import reports as R
 from salescope.operators import star
+from salescope.operators.customers import bought_together, retention_by_cohort
 from salescope.operators.joins import BROADCAST_ROWS
-from salescope.plans.common import log, warehouse
+from salescope.plans.common import log, output_path, warehouse
+from salescope.sources.sinks import write_parquet
+
+
+def _lines(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """These columns of the wide sales table."""
+    return star.wide_sales(warehouse(spark, base_dir), columns=columns)
 
 
 def sales_by_income_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales per customer yearly income and region, largest first."""
-    return R.sales_by_income_region(star.wide_sales(warehouse(spark, base_dir)))
+    return R.sales_by_income_region(_lines(spark, base_dir, "YearlyIncome", R.COUNTRY, R.SALES))
 
 
 def sales_by_product_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales per product name and region."""
-    return R.sales_by_product_region(star.wide_sales(warehouse(spark, base_dir)))
+    return R.sales_by_product_region(_lines(spark, base_dir, "EnglishProductName", R.COUNTRY, R.SALES))
 
 
 def top_product_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best-selling product name per region."""
-    return R.top_product_per_region(star.wide_sales(warehouse(spark, base_dir)))
+    return R.top_product_per_region(_lines(spark, base_dir, "EnglishProductName", R.COUNTRY, R.SALES))
 
 
 def top_products_per_region_k(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The k best-selling product names per region, ranked."""
-    return R.top_products_per_region(star.wide_sales(warehouse(spark, base_dir)), k)
+    return R.top_products_per_region(_lines(spark, base_dir, "EnglishProductName", R.COUNTRY, R.SALES), k)
 
 
 def sales_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines, distinct customers and sales per region, unmapped rows as the null region."""
-    return R.sales_by_region(star.wide_sales(warehouse(spark, base_dir)))
+    return R.sales_by_region(_lines(spark, base_dir, "CustomerKey", R.COUNTRY, R.SALES))
 
 
 def approx_customers_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct customers and exact lines per region."""
-    return R.approx_customers_per_region(star.wide_sales(warehouse(spark, base_dir)))
+    return R.approx_customers_per_region(_lines(spark, base_dir, "CustomerKey", R.COUNTRY))
 
 
 def sales_by_category_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines, quantity and sales per product category and calendar year."""
-    return R.sales_by_category_year(star.wide_sales(warehouse(spark, base_dir)))
+    return R.sales_by_category_year(_lines(spark, base_dir, "EnglishProductCategoryName", "CalendarYear", "OrderQuantity", R.SALES))
 
 
 def sales_by_calendar_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,9 +79,24 @@ def regional_reports(wide: DataFrame) -> DataFrame:
 def regional_sales_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales by yearly income and region, and the top product per region.
 
-    Logs how many wide rows get no region.
+    Both come from one sum per country, income and product name, so the sales
+    lines are read once.  Logs how many of them get no region.
     """
-    wide = star.wide_sales(warehouse(spark, base_dir))
-    unmapped = Q.missing_values(R.with_region(wide), R.REGION, "unmapped").first()["unmapped"]
-    log.info("wide rows without a region: %d", unmapped)
-    return regional_reports(wide)
+    groups = ("YearlyIncome", "EnglishProductName", R.COUNTRY)
+    sums = _lines(spark, base_dir, *groups, R.SALES).groupBy(*groups).agg(
+        F.sum(R.SALES).alias(R.SALES), F.count(F.lit(1)).alias("lines"))
+    sums = spark.read.parquet(write_parquet(sums, output_path(spark, "regional_sales_reports", base_dir)))
+    unmapped = R.with_region(sums).where(F.col(R.REGION).isNull()).agg(F.sum("lines")).first()[0]
+    log.info("wide rows without a region: %d", unmapped or 0)
+    return regional_reports(sums).withColumn(R.SALES, F.col(R.SALES).cast("decimal(29,4)"))
+
+
+def customer_retention_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many customers of each first-order month still buy in later months, and for how much."""
+    return retention_by_cohort(warehouse(spark, base_dir).sales)
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products bought in the same order, and how much more often than chance."""
+    w = warehouse(spark, base_dir)
+    return bought_together(w.sales, C.clean_products(w.product), w.within("product_dim", BROADCAST_ROWS))

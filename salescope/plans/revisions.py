@@ -26,6 +26,11 @@ def line_revision_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return RV.revision_changes(warehouse(spark, base_dir).sales)
 
 
+def sales_restatement_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far copies and superseded revisions overstate each month's sales."""
+    return RV.restatement_by_month(warehouse(spark, base_dir).sales)
+
+
 def late_arriving_lines(spark: SparkSession, base_dir: str, min_days_late: int = 1) -> DataFrame:
     """Fact lines that arrived after lines with later order dates, and how late.
 

@@ -4,7 +4,7 @@ import pytest
 
 from salescope.operators import reports as R
 from salescope.operators import star
-from salescope.plans import build, labels, quality, reports
+from salescope.plans import build, reports, revisions
 from salescope.sources.warehouse import load_warehouse
 
 
@@ -47,7 +47,25 @@ def test_large_customer_tables_use_a_salted_shuffle_join(spark, data_dir, capsys
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-@pytest.mark.parametrize("query", [quality.raw_data_quality_report, labels.customer_split])
-def test_no_unpartitioned_window_over_the_fact_table(spark, data_dir, capsys, query):
+@pytest.mark.parametrize("query", [reports.customer_retention_by_cohort, revisions.sales_restatement_by_month])
+def test_windows_over_the_fact_table_are_partitioned(spark, data_dir, capsys, query):
     plan = _plan(query(spark, f"{data_dir}/sf0.01"), capsys)
-    assert "Exchange SinglePartition" not in plan or "Window" not in plan.split("Exchange SinglePartition")[0]
+    assert "Window" in plan and "SinglePartition" not in plan
+
+
+def test_only_dimensions_that_supply_columns_are_joined(spark, data_dir, capsys):
+    w = load_warehouse(spark, f"{data_dir}/sf0.01")
+    columns = ["EnglishProductCategoryName", "CalendarYear", "OrderQuantity", "SalesAmount"]
+    large = star.WidePlan(customer_broadcast_rows=10, rows_per_task=50)
+    lines = star.wide_sales(w, large, columns=columns)
+    plan = _plan(R.sales_by_category_year(lines), capsys)
+    assert "customer_dim" not in plan
+    fact = [line for line in plan.splitlines() if "ReadSchema" in line and "SalesAmount" in line]
+    assert fact and all(line.count(":", line.index("struct")) == 4 for line in fact)
+    whole = R.sales_by_category_year(star.wide_sales(w, large))
+    assert sorted(map(str, whole.collect())) == sorted(map(str, R.sales_by_category_year(lines).collect()))
+
+
+def test_cleaned_tables_can_be_previewed(spark, data_dir):
+    shown = build.table_preview(spark, f"{data_dir}/sf0.01", "product_dim", n=3, cleaned=True)
+    assert shown.count() == 3 and shown.columns == build.clean_products(spark, f"{data_dir}/sf0.01").columns
