@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.plans import build, labels, landing, model, quality, reports, revisions, streams
+from salescope.plans import build, labels, landing, model, prospects, quality, reports, revisions, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -82,6 +82,8 @@ QUERIES: dict[str, Query] = {
     "customer_retention_by_cohort": reports.customer_retention_by_cohort,
     "products_bought_together": reports.products_bought_together,
     "sales_restatement_by_month": revisions.sales_restatement_by_month,
+    "build_from_csv": landing.build_from_csv,
+    "prospect_scores": prospects.prospect_scores,
 }
 
 
