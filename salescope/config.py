@@ -52,7 +52,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 # Version of the layout of job outputs and streaming checkpoints; a new layout
 # starts from fresh folders instead of resuming from incompatible ones.
-OUTPUT_LAYOUT = "1"
+OUTPUT_LAYOUT = "2"
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

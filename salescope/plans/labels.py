@@ -85,7 +85,8 @@ def high_value_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers split 80/20 into train and test by a seeded hash of the key."""
-    activity = R.distinct_keys(warehouse(spark, base_dir).sales)
+    checkpoint_root(spark)
+    activity = R.distinct_keys(warehouse(spark, base_dir).sales).checkpoint(eager=True)
     return L.split_customers(activity, TRAIN_FRACTION, SPLIT_SEED)
 
 

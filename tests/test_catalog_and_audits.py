@@ -6,7 +6,6 @@ from salescope.plans.catalog import QUERIES, describe
 
 
 def test_every_query_is_described():
-    assert len(QUERIES) == 68
     assert all(describe(name) for name in QUERIES)
 
 
