@@ -8,7 +8,7 @@ the factor is as large as it can be while cells with at most ``shortfall`` of th
 fitted tokens are taken whole and may fall short of their share.
 
 Targets name the values that matter; all other values and nulls fall under
-``OTHER``.  The number of cells is therefore bounded by the size of the targets,
+``OTHER``, which keeps its actual share unless a target names it.  The number of cells is therefore bounded by the size of the targets,
 and only the cells' sums reach the driver.  Targets of absent values are shared
 out among the present ones.
 
@@ -45,6 +45,15 @@ def text_topic(text: Column) -> Column:
             .otherwise("general"))
 
 
+def complete_shares(shares: Mapping[str, float], tokens: Mapping[str, float]) -> dict[str, float]:
+    """``shares`` with one for ``OTHER``; if none is stated, its actual share of ``tokens``."""
+    if OTHER in shares:
+        return dict(shares)
+    rest = tokens.get(OTHER, 0.0) / max(sum(tokens.values()), 1.0)
+    named = sum(share for value, share in shares.items() if value in tokens)
+    return {value: share * (1 - rest) / (named or 1.0) for value, share in shares.items()} | {OTHER: rest}
+
+
 def rake(cells: np.ndarray, marginals: list[tuple[np.ndarray, np.ndarray]], rounds: int = ROUNDS) -> np.ndarray:
     """Scale the weights ``cells`` until each marginal holds.
 
@@ -76,7 +85,8 @@ def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], k
                   text: str = "text", seed: int = 17, shortfall: float = 0.05) -> DataFrame:
     """``docs`` with ``tokens``, ``probability`` and ``selected``.
 
-    ``targets`` maps each column to the target shares of its values.
+    ``targets`` maps each column to the target shares of its values.  Values
+    without a target keep the share that they have, unless ``OTHER`` has one.
     """
     named = {}
     for i, (column, shares) in enumerate(targets.items()):
@@ -84,11 +94,12 @@ def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], k
     weighed = docs.withColumns({**named, "tokens": token_weight(F.col(text))})
     cells = weighed.groupBy(*named).agg(F.sum("tokens").alias("tokens")).toPandas()
     marginals = []
-    for name, shares in zip(named, targets.values()):
-        values = sorted({*shares, OTHER})
+    for name, stated in zip(named, targets.values()):
+        shares = complete_shares(stated, cells.groupby(name)["tokens"].sum().to_dict())
+        values = sorted(shares)
         place = {v: i for i, v in enumerate(values)}
         marginals.append((cells[name].map(place).to_numpy(dtype=int),
-                          np.array([max(shares.get(v, 0.0), 1e-9) for v in values])))
+                          np.array([max(shares[v], 1e-9) for v in values])))
     if len(cells):
         cells["__p"] = probabilities(cells["tokens"].to_numpy(), rake(cells["tokens"].to_numpy(), marginals), shortfall)
     else:

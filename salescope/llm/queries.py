@@ -21,7 +21,7 @@ from salescope.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 
 SHARDS = 40
 
-#: Wanted shares of the tokens.
+#: Wanted shares of the tokens.  Further languages, and documents without one, keep their actual share.
 MIX = {
     "source": {"src0": 0.33, mixing.OTHER: 0.67},
     "lang": {"en": 0.57, "de": 0.16, "fr": 0.15, "es": 0.12},

@@ -88,6 +88,16 @@ def test_mixing_meets_the_targets(spark):
     assert mixing.mix_documents(rows.limit(0), {"source": {"small": 1.0}}).count() == 0
 
 
+def test_values_without_a_target_keep_their_share(spark):
+    langs = ["en", "en", "en", "en", "en", "de", "de", "de", None, "fi"]
+    rows = spark.createDataFrame([(i, "x" * 400, langs[i % 10]) for i in range(20_000)], "doc_id long, text string, lang string")
+    for targets in ({"en": 0.5, "de": 0.5}, {"en": 0.4, "de": 0.4, "absent": 0.2}):
+        drawn = mixing.mix_documents(rows, {"lang": targets}, shortfall=0.0).where("selected").toPandas()
+        assert abs(drawn["lang"].isna().mean() - 0.1) < 0.01
+        assert abs((drawn["lang"] == "fi").mean() - 0.1) < 0.01
+        assert abs((drawn["lang"] == "en").mean() - 0.4) < 0.02
+
+
 def test_toxicity_is_learnt_from_held_in_documents(spark):
     r = random.Random(1)
     def text(bad):
