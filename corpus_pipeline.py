@@ -24,9 +24,16 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = near_duplicates(docs, percent=80).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near duplicates, that with the smallest id.
+
+    Rows are told apart by a number of their own, as ids may repeat.
+    """
+    rows = staged(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows, percent=80, key="__row").select("__row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"]
+    kept = (rows.select("__row", "doc_id").join(groups, "__row")
+            .groupBy("component_id").agg(first.alias("__row")).select("__row"))
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def suffix_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
