@@ -26,7 +26,7 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, that with the smallest id.
 
-    Rows are told apart by a number of their own, as ids may repeat.
+    Rows are told apart by a number of their own, as ids may repeat or be missing.
     """
     rows = staged(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
     groups = near_duplicates(rows, percent=80, key="__row").select("__row", "component_id")

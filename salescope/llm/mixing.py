@@ -14,7 +14,7 @@ out among the present ones.
 
 Defined results for odd rows: null or empty texts weigh one token; a document's
 key and the seed alone decide whether it is drawn, so repeated keys are drawn
-together, and null keys too; an empty table gives an empty sample.  A column that
+together; without a key its text decides; an empty table gives an empty sample.  A column that
 has the name of a result is replaced by it.
 """
 
@@ -107,7 +107,8 @@ def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], k
     schema = ", ".join([*[f"{n} string" for n in named], "__p double"])
     rates = docs.sparkSession.createDataFrame(
         [(*[str(row[n]) for n in named], float(row["__p"])) for _, row in cells.iterrows()], schema)
-    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 11) / F.lit(2.0 ** 53)
+    name = F.when(F.col(key).isNull(), F.xxhash64(F.lit(seed), F.col(text))).otherwise(F.xxhash64(F.lit(seed), F.col(key)))
+    drawn = F.shiftrightunsigned(name, 11) / F.lit(2.0 ** 53)
     return (weighed.join(F.broadcast(rates), list(named)).drop("probability")
             .withColumnRenamed("__p", "probability").withColumn("selected", drawn < F.col("probability"))
             .drop(*named))

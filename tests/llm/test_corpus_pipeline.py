@@ -2,7 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from salescope.llm import mixing
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -21,3 +24,17 @@ def test_repeated_rows_stay_once(spark):
     once = corpus_pipeline.near_dedup(spark, docs, "")
     left = corpus_pipeline.suffix_dedup(spark, once, "")
     assert sorted((r.doc_id, r.text) for r in left.collect()) == sorted([(1, prose(1)), (3, prose(2)), (3, prose(3))])
+
+
+def test_documents_without_an_id_stay(spark):
+    docs = documents(spark, [(None, prose(1)), (None, prose(2)), (None, prose(2)), (7, prose(2)), (8, prose(3))])
+    left = corpus_pipeline.near_dedup(spark, docs, "").collect()
+    assert {(r.doc_id, r.text) for r in left} == {(None, prose(1)), (7, prose(2)), (8, prose(3))}
+    assert len(left) == 3
+
+
+def test_documents_without_an_id_are_drawn_one_by_one(spark):
+    docs = documents(spark, [(None, f"{i:04} {prose(1)}") for i in range(2000)])
+    mixed = mixing.mix_documents(docs.withColumn("half", F.when(F.col("text") < "1500", "a").otherwise("b")),
+                                 {"half": {"a": 0.5, "b": 0.5}}, shortfall=0.0).where("selected")
+    assert 900 < mixed.count() < 1100
