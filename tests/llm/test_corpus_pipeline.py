@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from salescope.llm import mixing
+from salescope.llm.queries import MIX
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -38,3 +39,10 @@ def test_documents_without_an_id_are_drawn_one_by_one(spark):
     mixed = mixing.mix_documents(docs.withColumn("half", F.when(F.col("text") < "1500", "a").otherwise("b")),
                                  {"half": {"a": 0.5, "b": 0.5}}, shortfall=0.0).where("selected")
     assert 900 < mixed.count() < 1100
+
+
+def test_a_scarce_source_gets_its_share(spark):
+    docs = documents(spark, [(i, prose(1)) for i in range(10_000)]).withColumn(
+        "source", F.when(F.col("doc_id") % 10 == 0, "src0").otherwise("src1"))
+    drawn = corpus_pipeline.source_mix(spark, docs, "").toPandas()
+    assert abs((drawn["source"] == "src0").mean() - MIX["source"]["src0"]) < 0.04
