@@ -6,9 +6,9 @@ log-likelihoods, divided by the address's length, is the score; the threshold is
 calibrated on addresses that the models did not see.  Training examples are the
 addresses that the rules decide.
 
-Contexts of up to ``ORDER`` characters are counted over all addresses; the model
-keeps the ``MAX_CONTEXTS`` most frequent ones, so its size is bounded, and backs
-off to shorter contexts elsewhere.
+Contexts of up to ``ORDER`` characters are counted over all addresses and backed
+off to shorter ones where they are rare.  The counts stay in Spark tables, however
+many there are, and are joined with the characters of the addresses.
 
 Defined results for odd rows: a null address, or one without ``://``, has an
 empty host and path, fits no rule, scores 0 and is allowed; repeated addresses
@@ -19,19 +19,18 @@ has the name of a result is replaced by it.
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salescope.llm.staging import staged
+
 ORDER = 4
-MAX_CONTEXTS = 50_000
 SMOOTHING = 2.0
+UNIT = float(1 << 32)  # steps of one in which log ratios are added up
 START = "\x02"
 ALLOW, BLOCK = "allow", "block"
 
@@ -63,80 +62,72 @@ def apply_rules(host: Column, path: Column, rules: Sequence[UrlRule]) -> tuple[C
             F.coalesce(*[F.when(hit, r.verdict) for r, hit in hits], F.lit(None).cast("string")))
 
 
-@dataclass
-class UrlModel:
-    """Counts of (accepted, rejected) for each context and for each context with its next character."""
-
-    contexts: dict[str, tuple[int, int]]
-    steps: dict[str, tuple[int, int]]
-    threshold: float = 0.0
-
-    def score(self, address: str) -> float:
-        """Mean log-likelihood ratio of a character; positive speaks for acceptance."""
-        if not address or not self.contexts:
-            return 0.0
-        padded, total = START * ORDER + address, 0.0
-        for at in range(ORDER, len(padded)):
-            good = bad = 1 / 128
-            for order in range(ORDER + 1):
-                context = padded[at - order:at]
-                if context not in self.contexts:
-                    break  # no longer context is known either
-                seen, step = self.contexts[context], self.steps.get(context + "\x00" + padded[at], (0, 0))
-                good = (step[0] + SMOOTHING * good) / (seen[0] + SMOOTHING)
-                bad = (step[1] + SMOOTHING * bad) / (seen[1] + SMOOTHING)
-            total += math.log(good / bad)
-        return total / len(address)
-
-
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        counts: dict[str, Counter] = {ALLOW: Counter(), BLOCK: Counter()}
-        for address, verdict in zip(batch["address"], batch["verdict"]):
-            padded = START * ORDER + address
-            counts[verdict].update(
-                (padded[at - order:at], padded[at]) for at in range(ORDER, len(padded)) for order in range(ORDER + 1))
-        for verdict, counter in counts.items():
-            if counter:
-                yield pd.DataFrame({"context": [c for c, _ in counter], "next": [n for _, n in counter],
-                                    "good": [n * (verdict == ALLOW) for n in counter.values()],
-                                    "bad": [n * (verdict == BLOCK) for n in counter.values()]})
-
-
-def train_url_model(examples: DataFrame) -> UrlModel:
-    """Learn from rows of ``address`` and ``verdict``; a fifth of the addresses sets the threshold."""
+def _character_ratios(counts: DataFrame) -> DataFrame:
+    """The log-likelihood ratio of the last character of each ``gram``, given those before it.
+
+    ``counts`` holds how often each gram of ``ORDER`` + 1 characters stands in
+    accepted and in rejected examples.  A gram's shorter ends are the contexts
+    that its estimate backs off to.
+    """
+    ends = F.explode(F.transform(F.sequence(F.lit(1), F.lit(ORDER + 1)), lambda n: F.right("gram", n)))
+    steps = (counts.select(ends.alias("gram"), "good", "bad").groupBy("gram")
+             .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+             .withColumn("context", F.expr("left(gram, length(gram) - 1)")))
+    seen = steps.groupBy("context").agg(F.sum("good").alias("seen_good"), F.sum("bad").alias("seen_bad"))
+    steps = staged(steps.join(seen, "context"), "url-steps")
+
+    def smoothed(kind: str, shorter: Column) -> Column:
+        return (F.col(kind) + SMOOTHING * shorter) / (F.col(f"seen_{kind}") + SMOOTHING)
+
+    first = F.lit(1 / 128)
+    known = steps.where(F.length("gram") == 1).select("gram", smoothed("good", first).alias("p"), smoothed("bad", first).alias("q"))
+    for length in range(2, ORDER + 2):
+        shorter = known.withColumnRenamed("gram", "end")
+        known = (steps.where(F.length("gram") == length).withColumn("end", F.right("gram", F.lit(length - 1)))
+                 .join(shorter, "end").select("gram", smoothed("good", F.col("p")).alias("p"), smoothed("bad", F.col("q")).alias("q")))
+    return known.select("gram", F.log(F.col("p") / F.col("q")).alias("ratio"))
+
+
+def score_addresses(examples: DataFrame) -> tuple[DataFrame, float]:
+    """The ``score`` of every distinct ``address`` and the least score that is accepted.
+
+    The score is the mean log-likelihood ratio of a character; positive speaks for
+    acceptance.  The models learn from the rows with a ``verdict``; a fifth of
+    those addresses sets the threshold instead.
+    """
     aside = F.pmod(F.xxhash64("address"), F.lit(5)) == 0
-    steps = (examples.where(~aside).mapInPandas(_count, "context string, next string, good long, bad long")
-             .groupBy("context", "next").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")))
-    contexts = (steps.groupBy("context").agg(
-        F.sum("good").alias("good"), F.sum("bad").alias("bad"),
-        # An address has few different characters after a context; 256 at most are kept.
-        F.slice(F.sort_array(F.collect_list(F.struct((F.col("good") + F.col("bad")).alias("n"), "next", "good", "bad")),
-                             asc=False), 1, 256).alias("steps"))
-        .orderBy(F.desc(F.col("good") + F.col("bad")), "context").limit(MAX_CONTEXTS).toPandas())
-    if not contexts["good"].sum() or not contexts["bad"].sum():
-        return UrlModel({}, {}, 0.0)
-    model = UrlModel(
-        {c: (g, b) for c, g, b in zip(contexts["context"], contexts["good"], contexts["bad"])},
-        {f"{c}\x00{s['next']}": (s["good"], s["bad"]) for c, steps in zip(contexts["context"], contexts["steps"]) for s in steps})
-    # Where the shares of wrongly judged accepted and rejected addresses are least in sum.
-    scored = score_urls(examples.where(aside), model).groupBy(
-        F.round(F.col("score"), 2).alias("score"), "verdict").count().toPandas()
-    if scored["verdict"].nunique() == 2:
-        table = scored.pivot_table(index="score", columns="verdict", values="count", fill_value=0).sort_index()
-        good, bad = table[ALLOW] / table[ALLOW].sum(), table[BLOCK] / table[BLOCK].sum()
-        wrong = good.cumsum() - good + 1 - (bad.cumsum() - bad)
-        model.threshold = float(min(table.index[int(np.argmin(wrong))] - 0.005, 0.0))
-    return model
-
-
-def score_urls(rows: DataFrame, model: UrlModel) -> DataFrame:
-    """``rows`` with the ``score`` of their ``address``."""
-    @F.pandas_udf("double")
-    def score(address: pd.Series) -> pd.Series:
-        return pd.Series([model.score(a) for a in address], dtype="float64")
-
-    return rows.withColumn("score", score(F.col("address")))
+    addresses = staged(examples.where("address <> ''").groupBy("address", "verdict").agg(F.count("*").alias("rows"))
+                       .withColumns({"id": F.monotonically_increasing_id(), "aside": aside}), "url-addresses")
+    taught = {r["verdict"] for r in addresses.where(~F.col("aside") & F.col("verdict").isNotNull())
+              .select("verdict").distinct().collect()}
+    if len(taught) < 2:
+        return addresses.select("address", F.lit(0.0).alias("score")), 0.0
+
+    padded = F.concat(F.lit(START * ORDER), "address")
+    grams = F.transform(F.sequence(F.lit(1), F.length("address")), lambda at: F.substring(padded, at, F.lit(ORDER + 1)))
+    placed = addresses.withColumn("gram", F.explode(grams))
+
+    def rows(verdict: str) -> Column:
+        return F.sum(F.when(~F.col("aside") & (F.col("verdict") == verdict), F.col("rows")).otherwise(0))
+
+    ratios = staged(_character_ratios(placed.groupBy("gram").agg(rows(ALLOW).alias("good"), rows(BLOCK).alias("bad"))), "url-ratios")
+    # Whole numbers add up to the same sum in any order.
+    total = F.sum(F.round(F.col("ratio") * UNIT).cast("long")) / UNIT
+    sums = placed.select("id", "gram").join(ratios, "gram").groupBy("id").agg(total.alias("total"))
+    scored = staged(addresses.join(sums, "id").withColumn("score", F.col("total") / F.length("address"))
+                    .select("address", "verdict", "rows", "aside", "score"), "url-scores")
+    return scored.select("address", "score"), _threshold(scored.where("aside AND verdict IS NOT NULL"))
+
+
+def _threshold(scored: DataFrame) -> float:
+    """Where the shares of wrongly judged accepted and rejected addresses are least in sum."""
+    counts = scored.groupBy(F.round("score", 2).alias("score"), "verdict").agg(F.sum("rows").alias("count")).toPandas()
+    if counts["verdict"].nunique() < 2:
+        return 0.0
+    table = counts.pivot_table(index="score", columns="verdict", values="count", fill_value=0).sort_index()
+    good, bad = table[ALLOW] / table[ALLOW].sum(), table[BLOCK] / table[BLOCK].sum()
+    wrong = good.cumsum() - good + 1 - (bad.cumsum() - bad)
+    return float(min(table.index[int(np.argmin(wrong))] - 0.005, 0.0))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url") -> DataFrame:
@@ -145,6 +136,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url") ->
     split = pages.withColumns({"host": host, "path": path})
     rule, verdict = apply_rules(F.col("host"), F.col("path"), rules)
     ruled = split.withColumns({"rule": rule, "verdict": verdict, "address": F.concat("host", "path")})
-    model = train_url_model(ruled.where(F.col("verdict").isNotNull()).select("address", "verdict"))
-    judged = F.when(F.col("score") >= model.threshold, ALLOW).otherwise(BLOCK)
-    return score_urls(ruled, model).withColumn("verdict", F.coalesce("verdict", judged)).drop("address")
+    scores, threshold = score_addresses(ruled.select("address", "verdict"))
+    score = F.coalesce("__score", F.lit(0.0))
+    judged = F.when(score >= threshold, ALLOW).otherwise(BLOCK)
+    return (ruled.drop("score").join(scores.withColumnRenamed("score", "__score"), "address", "left")
+            .withColumns({"score": score, "verdict": F.coalesce("verdict", judged)}).drop("address", "__score"))

@@ -1,7 +1,9 @@
 """Packing, token shards, top-k search, mixing, toxicity and URL verdicts.  All texts are made up."""
 
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,7 +16,7 @@ from salescope.llm.packing import pack_documents
 from salescope.llm.token_shards import permuted, read_slots, write_token_shards
 from salescope.llm.tokens import ChunkTokenizer
 from salescope.llm.toxicity import score_toxicity, train_toxicity
-from salescope.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from salescope.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, score_addresses
 
 ODD = [None, "", "  ", "É ñandú's it's 12²3 a_b", "<|endoftext|> x", "a\x1cb c", "日本語 テキスト", "word " * 7000, "same", "same"]
 
@@ -128,6 +130,35 @@ def test_urls_follow_the_longest_rule_and_then_the_model(spark):
     assert judge_urls(rows.limit(0), rules).count() == 0
 
 
+def test_url_scores_use_every_context(spark):
+    r = random.Random(4)
+    letters = [chr(0x4E00 + i) for i in range(400)]
+    rows = [("".join(r.choices(letters[:300] if i % 2 else letters[100:], k=30)), (ALLOW, BLOCK, None)[i % 3]) for i in range(3000)]
+    examples = spark.createDataFrame(rows, "address string, verdict string")
+    taught = examples.where("verdict IS NOT NULL AND pmod(xxhash64(address), 5) <> 0").collect()
+    seen, steps = Counter(), Counter()
+    for address, verdict in taught:
+        padded = "\x02" * 4 + address
+        for at in range(4, len(padded)):
+            for order in range(5):
+                seen[verdict, padded[at - order:at]] += 1
+                steps[verdict, padded[at - order:at + 1]] += 1
+    assert len(seen) > 50_000
+
+    def likelihood(verdict, padded, at):
+        p = 1 / 128
+        for order in range(5):
+            p = (steps[verdict, padded[at - order:at + 1]] + 2 * p) / (seen[verdict, padded[at - order:at]] + 2)
+        return p
+
+    got = {s.address: s.score for s in score_addresses(examples)[0].collect()}
+    assert len(got) == 3000
+    for address, _ in rows[:300]:
+        padded = "\x02" * 4 + address
+        want = sum(math.log(likelihood(ALLOW, padded, at) / likelihood(BLOCK, padded, at)) for at in range(4, len(padded)))
+        assert got[address] == pytest.approx(want / len(address), abs=1e-6)
+
+
 def test_held_out_label_fold(spark):
     from salescope.llm.toxicity import held_out
     assert spark.range(1000).where(held_out(F.col("id"))).count() in range(150, 250)
