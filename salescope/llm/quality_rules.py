@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 8  # words in a window that counts as repeated
 
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
     "a", "and", "are", "as", "at", "be", "by", "for", "from", "have", "in", "is", "it", "not",
@@ -38,7 +39,10 @@ _STOP_FORMS = sorted({form for w in STOP_WORDS for form in (w, w.capitalize(), w
 
 @dataclass(frozen=True)
 class Rule:
-    """A document fails the rule ``name`` when ``metric`` lies outside [least, most]."""
+    """A document fails the rule ``name`` when ``metric`` lies outside [least, most].
+
+    A metric that is null for a document can't fail it.
+    """
 
     name: str
     metric: str
@@ -110,14 +114,28 @@ def _repeat_words(docs: DataFrame, hashes: str) -> DataFrame:
         hashes, "__placed", "__twins", "__starts")
 
 
-def text_metrics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the counts and ratios that the rules refer to."""
+def _has_stop_words(docs: DataFrame, body: Column, lang: str) -> Column:
+    """Whether the stop words cover a document's language, or its script if the language isn't known."""
+    letters = F.length(F.regexp_replace(body, r"\P{L}+", ""))
+    latin = F.length(F.regexp_replace(body, r"[^\p{IsLatin}]+", ""))
+    if lang not in docs.columns:
+        return 2 * latin >= letters
+    code = F.lower(F.regexp_extract(F.col(lang), "^[A-Za-z]+", 0))
+    return F.when(code != "", code.isin(*STOP_WORD_LANGUAGES)).otherwise(2 * latin >= letters)
+
+
+def text_metrics(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """``docs`` with the counts and ratios that the rules refer to.
+
+    The share of stop words is null in languages that the list doesn't cover.
+    """
     body = F.coalesce(F.col(text), F.lit(""))
     split = docs.withColumns({
         "__words": _words(body),
         "__lines": F.filter(F.split(body, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")),
         "n_symbols": F.length(F.regexp_replace(body, r"[^#*$%&|<>]+", "")).cast("long"),
         "__marks": F.length(F.regexp_replace(body, r"[^!?]+", "")),
+        "__covered": _has_stop_words(docs, body, lang),
     })
     counted = split.withColumns({
         "n_words": F.size("__words").cast("long"),
@@ -132,10 +150,10 @@ def text_metrics(docs: DataFrame, text: str = "text") -> DataFrame:
         "mean_word_length": F.col("word_chars") / words,
         "symbol_ratio": F.col("n_symbols") / words,
         "exclamation_ratio": F.col("__marks") / words,
-        "stop_word_share": F.col("n_stop_words") / words,
+        "stop_word_share": F.when(F.col("__covered"), F.col("n_stop_words") / words),
         "repeat_word_share": F.col("n_repeat_words") / words,
         "dup_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-    }).drop("__marks")
+    }).drop("__marks", "__covered")
 
 
 def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = WEB_TEXT_RULES,

@@ -94,7 +94,7 @@ def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Counts behind the quality rules, and which documents pass them."""
-    judged = judge_quality(_table(spark, base, "documents").select("doc_id", "text"))
+    judged = judge_quality(_table(spark, base, "documents").select("doc_id", "text", "lang"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & F.col("passed")).alias("kept"), "failed_rules")

@@ -38,6 +38,16 @@ def test_good_rows_keep_their_columns(spark):
     assert keep_good(rows.limit(0)).count() == 0
 
 
+def test_stop_words_count_only_in_languages_that_have_a_list(spark):
+    russian = "Утром рыбаки вышли в море и долго ждали ветра, а вечером вернулись домой с полными сетями и спели старую песню о далёком береге"
+    finnish = "Kalastajat lähtivät aamulla merelle ja odottivat tuulta kauan mutta illalla he palasivat kotiin verkot täynnä kalaa sekä lauloivat vanhan laulun kaukaisesta rannasta"
+    listed = " ".join(f"keyword{i}" for i in range(30))
+    rows = [(1, russian, "ru"), (2, russian, None), (3, finnish, "fi"), (4, listed, "en"), (5, listed, None), (6, listed, "en-US")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in keep_good(docs).collect()} == {1, 2, 3}
+    assert {r.doc_id for r in keep_good(docs.drop("lang")).collect()} >= {1, 2}
+
+
 def test_shards_move_rows_only_to_the_new_one(spark):
     keys = spark.range(2000).select(F.when(F.col("id") < 700, 7).when(F.col("id") > 1990, None).otherwise(F.col("id")).alias("k"))
     rows = assign_shards(keys, "k", [1.0, 1.0, 2.0, 0.0]).toPandas()
