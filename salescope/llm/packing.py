@@ -93,7 +93,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
         T.StructField("offset", T.LongType())])
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = chunk_tokenizer(tokenizer).encode
+        encode = chunk_tokenizer(tokenizer).encode_all
         first = TaskContext.get().partitionId() << 33
         keys, ids, held = [], [], 0
 
@@ -111,9 +111,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
             return out
 
         for batch in batches:
-            for name, body in zip(batch["key"], batch["text"]):
+            for name, body in zip(batch["key"], encode(batch["text"])):
                 keys.append(name)
-                ids.append(np.append(encode(body), np.array([END], dtype="<u4")))
+                ids.append(np.append(body, np.array([END], dtype="<u4")))
                 held += len(ids[-1])
                 if held >= BLOCK_TOKENS:
                     yield block()

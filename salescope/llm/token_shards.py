@@ -56,11 +56,11 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
 def _sequences(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
     """Full sequences of token ids with their task, number there and documents."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, task, number = chunk_tokenizer(tokenizer).encode, TaskContext.get().partitionId(), 0
+        encode, task, number = chunk_tokenizer(tokenizer).encode_all, TaskContext.get().partitionId(), 0
         held, owners, size, rows = [], [], 0, []
         for batch in batches:
-            for doc, text in zip(batch["key"], batch["text"]):
-                ids = np.append(encode(text), np.uint32(END)).astype(DTYPE)
+            for doc, text in zip(batch["key"], encode(batch["text"])):
+                ids = np.append(text, np.uint32(END)).astype(DTYPE)
                 while len(ids):
                     part, ids = ids[:length - size], ids[length - size:]
                     held.append(part)

@@ -28,8 +28,11 @@ def tokenizer():
 
 def test_chunks_give_the_tokenizers_own_ids(tokenizer):
     own, chunked = Tokenizer.from_file(tokenizer), ChunkTokenizer(tokenizer)
-    for text in ODD:
-        assert chunked.encode(text or "").tolist() == own.encode(text or "", add_special_tokens=False).ids
+    texts = [t or "" for t in ODD] + ["K\u0301 J\u030c \u0130x \u03a3\u03a3 b.", "It's o'. X.. 12. a_, b!._ <|endoftext|>. C,", "\xa0", "w" * 70 + ". z"]
+    for _ in range(2):  # new chunks, then known ones
+        for text, ids in zip(texts, chunked.encode_all(texts), strict=True):
+            assert ids.tolist() == own.encode(text, add_special_tokens=False).ids
+    assert chunked.encode_all([]) == []
 
 
 def test_packing_places_every_token_once(spark, tokenizer):
