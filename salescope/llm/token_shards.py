@@ -31,10 +31,13 @@ from salescope.llm.tokens import chunk_tokenizer
 
 LENGTH = 2048
 END = 1
-DTYPE = np.dtype("<u2")     # holds the ids of vocabularies up to 65,536
-SHARD_SEQUENCES = 4_096     # 16 MB a shard
+SHARD_SEQUENCES = 4_096     # 16 MB a shard of two-byte ids
 ROUNDS = 4
-MOST_BROADCAST = 1_000_000
+
+
+def id_type(tokenizer: str) -> np.dtype:
+    """The narrowest unsigned integers that hold all token ids of a tokenizer file."""
+    return np.dtype("<u2" if chunk_tokenizer(tokenizer).size <= 1 << 16 else "<u4")
 
 
 def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -53,14 +56,14 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return slot.astype(np.int64)
 
 
-def _sequences(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
+def _sequences(docs: DataFrame, tokenizer: str, length: int, dtype: np.dtype) -> DataFrame:
     """Full sequences of token ids with their task, number there and documents."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, task, number = chunk_tokenizer(tokenizer).encode_all, TaskContext.get().partitionId(), 0
         held, owners, size, rows = [], [], 0, []
         for batch in batches:
             for doc, text in zip(batch["key"], encode(batch["text"])):
-                ids = np.append(text, np.uint32(END)).astype(DTYPE)
+                ids = np.append(text, np.uint32(END)).astype(dtype)
                 while len(ids):
                     part, ids = ids[:length - size], ids[length - size:]
                     held.append(part)
@@ -73,7 +76,7 @@ def _sequences(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
                 yield pd.DataFrame(rows, columns=["task", "number", "docs", "ids"])
                 rows = []
         if held:
-            held.append(np.full(length - size, END, dtype=DTYPE))
+            held.append(np.full(length - size, END, dtype=dtype))
             yield pd.DataFrame([(task, number, owners, np.concatenate(held).tobytes())], columns=["task", "number", "docs", "ids"])
 
     kind = docs.schema["key"].dataType.simpleString()
@@ -82,13 +85,17 @@ def _sequences(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
 
 def write_token_shards(docs: DataFrame, tokenizer: str, folder: str, seed: int = 0, key: str = "doc_id",
                        text: str = "text", length: int = LENGTH) -> DataFrame:
-    """Write the shards under ``folder`` (a URI that all executors reach) and list their records.
+    """Write the shards to the new ``folder`` (a URI that all executors reach) and list their records.
 
     One row per sequence: its ``slot``, ``shard``, byte ``position`` in the
     shard's file, the file's ``path``, its documents and the checksum of its ids.
     """
     texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    sequences = staged(_sequences(texts, tokenizer, length), "sequences")
+    dtype = id_type(tokenizer)
+    files, root = pyarrow.fs.FileSystem.from_uri(folder)
+    if files.get_file_info(root).type != pyarrow.fs.FileType.NotFound:
+        raise FileExistsError(folder)
+    sequences = staged(_sequences(texts, tokenizer, length, dtype), "sequences")
     counts = sequences.groupBy("task").agg(F.count("*").alias("n"))
     # One row per task of the scan, added up in blocks so that no window holds all of them.
     counts = counts.withColumn("block", F.floor(F.col("task") / 1024))
@@ -98,9 +105,7 @@ def write_token_shards(docs: DataFrame, tokenizer: str, folder: str, seed: int =
               .join(counts.groupBy("block").agg(F.sum("n").alias("m"))
                     .select("block", F.coalesce(F.sum("m").over(blocks), F.lit(0)).alias("b")), "block")
               .select("task", (F.col("a") + F.col("b")).alias("first")))
-    # Sixteen bytes for each task: sent to all executors unless there are very many.
-    if starts.count() <= MOST_BROADCAST:
-        starts = F.broadcast(starts)
+    starts = staged(starts, "starts")  # Spark sees its size and sends it to all executors if it is small
     total = sequences.count()
 
     @F.pandas_udf("long")
@@ -119,7 +124,10 @@ def write_token_shards(docs: DataFrame, tokenizer: str, folder: str, seed: int =
         def close() -> None:
             if out:
                 out.close()
-                files.move(part, f"{root}/shard-{shard:06d}.bin")
+                whole = f"{root}/shard-{shard:06d}.bin"
+                if files.get_file_info(whole).type != pyarrow.fs.FileType.NotFound:
+                    files.delete_file(whole)  # an earlier attempt at this task has written it
+                files.move(part, whole)
 
         for batch in batches:
             for number, ids in zip(batch["shard"], batch["ids"]):
@@ -130,7 +138,7 @@ def write_token_shards(docs: DataFrame, tokenizer: str, folder: str, seed: int =
                 out.write(ids)
             yield pd.DataFrame({
                 "slot": batch["slot"], "shard": batch["shard"],
-                "position": batch["slot"] % SHARD_SEQUENCES * length * DTYPE.itemsize,
+                "position": batch["slot"] % SHARD_SEQUENCES * length * dtype.itemsize,
                 "path": [f"{folder}/shard-{s:06d}.bin" for s in batch["shard"]],
                 "docs": batch["docs"], "ids_crc32": batch["crc"]})
         close()
@@ -138,21 +146,21 @@ def write_token_shards(docs: DataFrame, tokenizer: str, folder: str, seed: int =
     kind = docs.schema[key].dataType.simpleString()
     shards = -(-total // SHARD_SEQUENCES) or 1
     return staged(placed.withColumn("crc", F.crc32("ids")).select("slot", "shard", "docs", "ids", "crc")
-                  .repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot")
+                  .repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "slot")
                   .mapInPandas(write, f"slot long, shard long, position long, path string, docs array<{kind}>, ids_crc32 long"),
                   "records")
 
 
-def read_slots(folder: str, first: int, count: int, length: int = LENGTH) -> np.ndarray:
-    """The sequences of ``count`` slots from ``first`` on, one in each row."""
+def read_slots(folder: str, first: int, count: int, length: int = LENGTH, dtype: np.dtype = np.dtype("<u2")) -> np.ndarray:
+    """The sequences of ``count`` slots from ``first`` on, one in each row; ``dtype`` is the shards' id type."""
     files, root = pyarrow.fs.FileSystem.from_uri(folder)
-    stride, rows = length * DTYPE.itemsize, []
+    stride, rows = length * dtype.itemsize, []
     while count > 0:
         shard, place = divmod(first, SHARD_SEQUENCES)
         take = min(count, SHARD_SEQUENCES - place)
         with files.open_input_file(f"{root}/shard-{shard:06d}.bin") as file:
             data = file.read_at(take * stride, place * stride)
-        rows.append(np.frombuffer(data, dtype=DTYPE).reshape(-1, length))
+        rows.append(np.frombuffer(data, dtype=dtype).reshape(-1, length))
         if len(rows[-1]) < take:
             break
         first, count = first + take, count - take

@@ -67,6 +67,9 @@ def test_shards_hold_all_tokens_in_slot_order(spark, tokenizer, tmp_path):
     want = [i for t in ODD for i in [*own.encode(t or "", add_special_tokens=False).ids, 1]]
     assert stored[order].ravel()[:len(want)].tolist() == want
     assert (read_slots(folder, 5, 3, length=64) == stored[5:8]).all()
+    with pytest.raises(FileExistsError):
+        write_token_shards(rows, tokenizer, folder)
+    assert write_token_shards(rows.limit(0), tokenizer, f"{folder}-none").count() == 0
 
 
 def test_top_k_matches_all_products(spark):
