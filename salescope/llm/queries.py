@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from salescope.llm import mixing
 from salescope.llm.cover_tree import top_inner_products
+from salescope.llm.dominance_packing import pack_whole_documents
+from salescope.llm.hard_negatives import mine_hard_negatives
+from salescope.llm.lexical_search import search_documents
 from salescope.llm.near_dedup import near_duplicates
 from salescope.llm.packing import pack_documents
 from salescope.llm.quality_rules import judge_quality
@@ -49,6 +52,13 @@ def _text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def _whole_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Id, label and whole-number vector of every embedding whose components are all finite."""
+    whole = F.transform("embedding", lambda x: F.floor(F.lit(256.0) * x.cast("double")))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return _table(spark, base, "embeddings").where(finite).select("vec_id", "label", whole.alias("vector"))
+
+
 def repeated_text(spark: SparkSession, base: str) -> DataFrame:
     """What stays of each document without strings of 200 bytes that occur elsewhere too."""
     left = remove_repeats(_table(spark, base, "documents"))
@@ -67,9 +77,7 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The five largest inner products of every fiftieth vector with all others."""
-    whole = F.transform("embedding", lambda x: F.floor(F.lit(256.0) * x.cast("double")))
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = _table(spark, base, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
+    vectors = _whole_vectors(spark, base).select("vec_id", "vector")
     return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
@@ -118,3 +126,24 @@ def token_records(spark: SparkSession, base: str) -> DataFrame:
     folder = staging_folder(spark, "token-shards")
     return write_token_shards(_table(spark, base, "documents"), tokenizer_file(),
                               folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+
+
+def hard_negative_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of another label that score 80% or more of a positive, for every hundredth vector.
+
+    Labels of every seventh row are shifted first, so that some near rows are mislabelled.
+    """
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _whole_vectors(spark, base).withColumn("label", shifted)
+    return mine_hard_negatives(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def whole_document_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Where each document lies in as few sequences of 4096 tokens as possible."""
+    pieces = pack_whole_documents(_table(spark, base, "documents"), tokenizer_file())
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, to find where its text has leaked."""
+    return search_documents(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
