@@ -209,13 +209,17 @@ def repeated_spans(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     counted = windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1")
     crowded = windows.join(counted, "window").select("anchor", "content", "begin", (F.col("begin") + 1).alias("end"))
     return (hits.join(runs.unionByName(crowded), ["anchor", "content"])
-            .groupBy("doc").agg(F.collect_list(F.struct(
+            .groupBy("doc").agg(F.collect_set(F.struct(  # repeated rows name the same spans
                 (F.col("start") + F.col("begin")).alias("b"),
                 (F.col("start") + F.col("end") + WIDTH - 1).alias("e"))).alias("spans")))
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", crowd: int = CROWD) -> DataFrame:
-    """The key of every document with ``n_bytes``, its removed ``spans`` and the ``kept`` bytes."""
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", crowd: int = CROWD,
+                   whole_characters: bool = False) -> DataFrame:
+    """The key of every document with ``n_bytes``, its removed ``spans`` and the ``kept`` bytes.
+
+    With ``whole_characters`` the bytes of characters that a span has cut in two go too, so that the rest is text.
+    """
     texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")).withColumn(
         "doc", F.xxhash64("key", "text"))
     spans = repeated_spans(texts.select("doc", "text"), crowd)
@@ -233,7 +237,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", cro
                 for b, e in merged:
                     kept.append(data[at:b])
                     at = e
-                rows.append((name, len(data), merged, b"".join([*kept, data[at:]])))
+                kept.append(data[at:])
+                if whole_characters and merged:
+                    kept = [part.decode(errors="ignore").encode() for part in kept]
+                rows.append((name, len(data), merged, b"".join(kept)))
             yield pd.DataFrame(rows, columns=[key, "n_bytes", "spans", "kept"])
 
     schema = T.StructType([

@@ -135,9 +135,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url") ->
     host, path = host_and_path(F.col(url))
     split = pages.withColumns({"host": host, "path": path})
     rule, verdict = apply_rules(F.col("host"), F.col("path"), rules)
-    ruled = split.withColumns({"rule": rule, "verdict": verdict, "address": F.concat("host", "path")})
-    scores, threshold = score_addresses(ruled.select("address", "verdict"))
+    ruled = split.withColumns({"rule": rule, "verdict": verdict, "__address": F.concat("host", "path")})
+    scores, threshold = score_addresses(ruled.select(F.col("__address").alias("address"), "verdict"))
     score = F.coalesce("__score", F.lit(0.0))
     judged = F.when(score >= threshold, ALLOW).otherwise(BLOCK)
-    return (ruled.drop("score").join(scores.withColumnRenamed("score", "__score"), "address", "left")
-            .withColumns({"score": score, "verdict": F.coalesce("verdict", judged)}).drop("address", "__score"))
+    return (ruled.drop("score").join(scores.select(F.col("address").alias("__address"), F.col("score").alias("__score")), "__address", "left")
+            .withColumns({"score": score, "verdict": F.coalesce("verdict", judged)}).drop("__address", "__score"))

@@ -41,6 +41,23 @@ def test_documents_without_an_id_are_drawn_one_by_one(spark):
     assert 900 < mixed.count() < 1100
 
 
+def test_characters_outside_cuts_stay(spark):
+    marked = [(i, f"\ufffd {prose(i)} \ufffd") for i in range(5)]
+    assert {(r.doc_id, r.text) for r in corpus_pipeline.suffix_dedup(spark, documents(spark, marked), "").collect()} == set(marked)
+    # The repeated bytes end inside a character: its rest goes, the mark before it stays.
+    cut = [(1, "\ufffd" + "r" * 200 + "\u3042 one"), (2, "x" + "r" * 200 + "\u3044 two")]
+    assert {r.doc_id: r.text for r in corpus_pipeline.suffix_dedup(spark, documents(spark, cut), "").collect()} == {
+        1: "\ufffd one", 2: "x two"}
+
+
+def test_other_columns_pass_the_mix(spark):
+    names = ["topic", "tokens", "probability", "selected"]
+    docs = documents(spark, [(i, prose(i)) for i in range(300)]).withColumns({n: F.lit("mine") for n in names})
+    mixed = corpus_pipeline.source_mix(spark, docs, "")
+    assert mixed.columns == docs.columns and mixed.count() > 0
+    assert {tuple(r) for r in mixed.select(names).distinct().collect()} == {("mine",) * 4}
+
+
 def test_a_scarce_source_gets_its_share(spark):
     docs = documents(spark, [(i, prose(1)) for i in range(10_000)]).withColumn(
         "source", F.when(F.col("doc_id") % 10 == 0, "src0").otherwise("src1"))

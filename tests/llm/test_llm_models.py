@@ -134,6 +134,7 @@ def test_urls_follow_the_longest_rule_and_then_the_model(spark):
     assert got[5][:3] == ("spam.com", "", None) and got[6][2] is None
     assert got[607][3] == BLOCK and got[608][3] == ALLOW
     assert judge_urls(rows.limit(0), rules).count() == 0
+    assert judge_urls(rows.withColumn("address", F.lit("mine")), rules).select("address").distinct().collect() == [("mine",)]
 
 
 def test_url_scores_use_every_context(spark):
