@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes all documents that the one before it kept and returns the same
-columns; the last one returns the pieces of the packed sequences.
+columns, whatever their names; the last one returns the pieces of the packed sequences.
 """
 
 from __future__ import annotations
@@ -42,16 +42,16 @@ def suffix_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Characters that a cut leaves incomplete go too.
     """
     others = [c for c in docs.columns if c != "text"]
-    left = remove_repeats(docs.select(F.struct(others).alias("row"), "text"), key="row")
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    return left.select("row.*", text.alias("text")).withColumn(
+    left = remove_repeats(docs.select(F.struct(others).alias("row"), "text"), key="row", whole_characters=True)
+    return left.select("row.*", F.col("kept").cast("string").alias("text")).withColumn(
         "n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the sample whose tokens have the wanted shares of source, language and topic."""
-    topics = docs.withColumn("topic", mixing.text_topic(F.col("text")))
-    return mixing.mix_documents(topics, MIX).where("selected").select(docs.columns)
+    rows = docs.select(F.struct(docs.columns).alias("row"), "doc_id", "text", "source", "lang",
+                       mixing.text_topic(F.col("text")).alias("topic"))
+    return mixing.mix_documents(rows, MIX).where("selected").select("row.*")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
