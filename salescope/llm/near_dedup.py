@@ -7,9 +7,9 @@ permutations thus stand for ``BANDS * ROWS`` independent ones.
 
 Documents with equal sets are merged first.  The others become candidates when
 all coordinates of a band agree, and a link counts only after the full sets have
-been compared.  A bucket of a band is not expanded into all its pairs: its
-members are compared with three of them, and then only those that the links found
-so far leave outside the main group are compared with the rest.
+been compared.  A bucket of a band is not expanded into all its pairs: each document
+is compared with one likely centre of its group, those left apart with a few
+more, and only those still outside their bucket's main group with the rest of it.
 
 With 20 bands of 4 rows a pair at similarity 0.80 is missed with probability
 3e-5, at 0.85 with 4e-7.
@@ -139,6 +139,15 @@ def _pair(a: str, b: str) -> list[Column]:
     return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
 
 
+def _unsettled(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """The buckets whose members the links leave in several components, which are given for each member."""
+    found = connected_components(links).withColumnRenamed("node", "rep")
+    placed = (rows.select("band", "x", "x.rep").join(found, "rep", "left")
+              .select("band", "x", F.coalesce("component", "rep").alias("component")))
+    several = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
+    return staged(placed.join(several.select("band"), "band", "left_semi"), "unsettled")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The key of every document with ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -160,25 +169,32 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
                   .dropDuplicates(["key"]), "sets")
     rows = (rows.join(weight, "rep").join(sets.select(F.col("key").alias("rep"), *SKETCH), "rep")
             .select("band", F.struct("weight", "rep", "n", *SKETCH, "bands").alias("x")))
-    # The document that shares most buckets is the likeliest centre of its group; two
-    # more, different ones in each band, reach the members that lie far from it.
+    # The document that shares most buckets is the likeliest centre of its group.  Every
+    # other one is compared with a single centre first, which links most members of a large group.
+    centres = rows.groupBy("band").agg(F.max("x").alias("y"))
+    first = (rows.join(centres, "band").where((F.col("x.rep") != F.col("y.rep")) & _promising("x", "y", percent))
+             .groupBy("x.rep").agg(F.max(F.struct("y.weight", "y.rep"))["rep"].alias("centre")))
+    links = staged(_confirmed(first.select(_pair("rep", "centre")).distinct(), sets, percent), "links")
+
+    # Buckets that still hold several groups: three centres, different ones in each
+    # bucket, reach the members that lie far from the first.
+    rows = _unsettled(rows, links)
     chance = F.xxhash64("band", "x.rep")
+    member = F.struct("x", "component")
     centres = rows.groupBy("band").agg(F.array(
-        F.max("x"), F.max_by("x", chance), F.min_by("x", chance)).alias("centres"))
-    near = (rows.join(centres, "band").select("x", F.explode("centres").alias("y"))
-            .where((F.col("x.rep") != F.col("y.rep")) & _promising("x", "y", percent))
+        F.max(member), F.max_by(member, chance), F.min_by(member, chance)).alias("centres"))
+    near = (rows.join(centres, "band").select("x", "component", F.explode("centres").alias("c"))
+            .select("x", "component", F.col("c.x").alias("y"), F.col("c.component").alias("of_y"))
+            .where((F.col("component") != F.col("of_y")) & _promising("x", "y", percent))
             .select(_pair("x.rep", "y.rep")).distinct())
-    links = staged(_confirmed(near, sets, percent), "links")
+    links = staged(links.unionByName(_confirmed(near, sets, percent)), "links")
 
-    # Members outside the group of their bucket's centre may still be linked with others there.
-    found = connected_components(links)
-    placed = (rows.withColumn("rep", F.col("x.rep")).join(found.withColumnRenamed("node", "rep"), "rep", "left")
-              .select("band", "x", F.coalesce("component", "rep").alias("component")))
-    placed = staged(placed, "placed")
-    main = placed.groupBy("band").agg(F.max_by("component", "x").alias("main"))
-    outside = (placed.join(main, "band").where("component <> main")
+    # Members outside the main group of their bucket may still be linked with others there.
+    rows = _unsettled(rows, links)
+    main = rows.groupBy("band").agg(F.max_by("component", "x").alias("main"))
+    outside = (rows.join(main, "band").where("component <> main")
                .select("band", F.col("x").alias("y"), F.col("component").alias("of_y"), "main"))
-    rest = (outside.join(placed, "band")
+    rest = (outside.join(rows, "band")
             .where((F.col("of_y") != F.col("component")) & _promising("x", "y", percent)
                    & ((F.col("component") == F.col("main")) | (F.col("y.rep") < F.col("x.rep")))
                    # Each pair comes from the first of the buckets that it shares.
