@@ -123,15 +123,17 @@ def sales_by_calendar_month(sales: DataFrame, dates: DataFrame, broadcast: bool
     a size check passes, else joined with a salted shuffle join.
     """
     cal = (dates.select(F.col("DateKey").alias("OrderDateKey"), "CalendarYear", "MonthNumberOfYear",
-                        "EnglishMonthName").dropDuplicates(["OrderDateKey"]))
+                        "EnglishMonthName", F.lit(True).alias("found")).dropDuplicates(["OrderDateKey"]))
     lines = sales.select("OrderDateKey", SALES)
     if broadcast is None:
         broadcast = fits_broadcast(cal)
     joined = key_join(lines, cal, "OrderDateKey", "left", broadcast_right=broadcast)
-    return joined.groupBy("CalendarYear", "MonthNumberOfYear", "EnglishMonthName").agg(
+    # A calendar day without a year or month is still a match, kept apart from lines without a day.
+    return joined.groupBy("CalendarYear", "MonthNumberOfYear", F.col("found").isNotNull().alias("found")).agg(
+        F.min("EnglishMonthName").alias("EnglishMonthName"),
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         exact_sum(SALES, SALES),
-    )
+    ).select("CalendarYear", "MonthNumberOfYear", "EnglishMonthName", "lines", SALES)
 
 
 def customer_key(key: str = "CustomerKey") -> Column:

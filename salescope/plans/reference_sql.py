@@ -202,10 +202,10 @@ SELECT Region, count(*) AS lines, count(DISTINCT CustomerKey) AS customers,
        CAST(sum(SalesAmount) AS DECIMAL(29,4)) AS SalesAmount
 FROM regional GROUP BY Region""")
 SALES_BY_CALENDAR_MONTH_SQL = _q("""
-SELECT d.CalendarYear, d.MonthNumberOfYear, d.EnglishMonthName, count(*) AS lines,
+SELECT d.CalendarYear, d.MonthNumberOfYear, min(d.EnglishMonthName) AS EnglishMonthName, count(*) AS lines,
        CAST(sum(s.SalesAmount) AS DECIMAL(29,4)) AS SalesAmount
 FROM internet_sales s LEFT JOIN clean_dates d ON s.OrderDateKey = d.DateKey
-GROUP BY 1, 2, 3""")
+GROUP BY d.CalendarYear, d.MonthNumberOfYear, d.DateKey IS NULL""")
 SALES_BY_CATEGORY_YEAR_SQL = _q("""
 SELECT EnglishProductCategoryName, CalendarYear, count(*) AS lines,
        CAST(coalesce(sum(OrderQuantity), 0) AS BIGINT) AS OrderQuantity,
@@ -402,3 +402,28 @@ SELECT product_a, product_b, orders_together, x.n AS orders_a, y.n AS orders_b,
        CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT o) FROM held)
        / (CAST(x.n AS DOUBLE) * y.n) AS lift
 FROM pairs JOIN orders x ON x.name = product_a JOIN orders y ON y.name = product_b"""
+
+SALES_AS_KNOWN_SQL = """
+WITH known AS (
+  SELECT SalesOrderNumber, SalesOrderLineNumber, RevisionNumber, min(LoadedAt) AS known
+  FROM sales_loads GROUP BY ALL),
+versions AS (
+  SELECT DISTINCT SalesOrderNumber, SalesOrderLineNumber, RevisionNumber, OrderDate, SalesAmount, known
+  FROM internet_sales JOIN known USING (SalesOrderNumber, SalesOrderLineNumber, RevisionNumber)),
+months AS (SELECT DISTINCT CAST(date_trunc('month', LoadedAt) AS DATE) AS known_month FROM sales_loads)
+SELECT known_month, CAST(date_trunc('month', OrderDate) AS DATE) AS order_month, count(*) AS lines,
+       CAST(sum(SalesAmount) AS DECIMAL(29,4)) AS SalesAmount
+FROM (SELECT *, row_number() OVER (PARTITION BY known_month, SalesOrderNumber, SalesOrderLineNumber
+                                   ORDER BY RevisionNumber DESC) AS place
+      FROM months JOIN versions ON known < known_month + INTERVAL 1 MONTH)
+WHERE place = 1 GROUP BY 1, 2"""
+
+VALID_PRODUCT_VERSION_SQL = _q("""
+SELECT SalesOrderNumber, SalesOrderLineNumber, RevisionNumber, s.ProductKey, OrderDate, SalesAmount,
+       v.ProductKey AS valid_product_key, v.ListPrice, v.StandardCost
+FROM (SELECT row_number() OVER () AS n, * FROM internet_sales) s
+LEFT JOIN clean_products own ON own.ProductKey = s.ProductKey
+LEFT JOIN clean_products v ON v.ProductAlternateKey = own.ProductAlternateKey AND v.StartDate <= s.OrderDate
+                          AND (v.EndDate IS NULL OR s.OrderDate < v.EndDate)
+QUALIFY row_number() OVER (PARTITION BY n ORDER BY v.ProductKey = s.ProductKey DESC NULLS LAST,
+                           v.StartDate DESC NULLS LAST, v.ProductKey DESC) = 1""")

@@ -10,7 +10,10 @@ from salescope.operators import reports as R
 from salescope.operators import star
 from salescope.operators.customers import bought_together, retention_by_cohort
 from salescope.operators.joins import BROADCAST_ROWS
+from salescope.operators.summaries import monthly_summaries, period_figures
+from salescope.operators.versions import valid_versions
 from salescope.plans.common import log, output_path, warehouse
+from salescope.sources import schemas as S
 from salescope.sources.sinks import write_parquet
 
 
@@ -96,6 +99,24 @@ def customer_retention_by_cohort(spark: SparkSession, base_dir: str) -> DataFram
     return retention_by_cohort(warehouse(spark, base_dir).sales)
 
 
+def sales_figures_for_any_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers, returning customers and the 70th percentile of monthly spend for every range of months.
+
+    Only the monthly summaries read the sales lines; they are written as a table and
+    every range is answered from it.
+    """
+    summaries = write_parquet(monthly_summaries(warehouse(spark, base_dir).sales),
+                              output_path(spark, "monthly_summaries", base_dir))
+    return period_figures(spark.read.parquet(summaries)).withColumnRenamed("spend", "spend_p70")
+
+
+def sales_at_valid_product_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each sales line with the price and cost of the product version valid on its order date."""
+    w = warehouse(spark, base_dir)
+    lines = w.sales.select("SalesOrderNumber", "SalesOrderLineNumber", "RevisionNumber", "ProductKey", "OrderDate", R.SALES)
+    return valid_versions(lines, C.clean_products(w.product), w.within(S.PRODUCT, BROADCAST_ROWS))
+
+
 def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products bought in the same order, and how much more often than chance."""
     w = warehouse(spark, base_dir)

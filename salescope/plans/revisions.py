@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import revisions as RV
-from salescope.plans.common import warehouse
+from salescope.plans.common import output_path, warehouse
 from salescope.sources import schemas as S
+from salescope.sources.sinks import write_parquet
 from salescope.sources.warehouse import read_table
 
 
@@ -31,6 +32,17 @@ def sales_restatement_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return RV.restatement_by_month(warehouse(spark, base_dir).sales)
 
 
+def sales_as_known_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order month's sales as they were known at every later month end.
+
+    Sales lines that the load log doesn't know are written to a table of their own.
+    """
+    sales, loads = warehouse(spark, base_dir).sales, read_table(spark, base_dir, "sales_loads")
+    unlogged = sales.join(RV.first_loads(loads), [*RV.LINE_KEY, RV.REVISION], "left_anti")
+    write_parquet(unlogged, output_path(spark, "lines_without_a_load", base_dir))
+    return RV.known_by_month(sales, loads)
+
+
 def late_arriving_lines(spark: SparkSession, base_dir: str, min_days_late: int = 1) -> DataFrame:
     """Fact lines that arrived after lines with later order dates, and how late.
 

@@ -9,11 +9,11 @@ import math
 import duckdb
 
 TABLES = ("internet_sales", "product_dim", "subcategory_dim", "category_dim", "customer_dim",
-          "geography_dim", "date_dim")
+          "geography_dim", "date_dim", "sales_loads", "partner_customers")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the seven warehouse tables as views."""
+    """A DuckDB connection with the warehouse tables as views."""
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
