@@ -4,6 +4,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from salescope.operators import cleaning as C
 from salescope.operators.quality import null_and_duplicate_counts, null_counts
 
@@ -68,10 +70,19 @@ def test_clean_customers_parses_dates_and_gender(spark, ansi):
     assert [out[k].Gender for k in (1, 2, 3, 4, 5, 6)] == ["Male", "Female", "f", None, None, "X"]
 
 
+def test_missing_text_is_filled_by_type(spark):
+    df = spark.createDataFrame([(None, None, dt.date(2020, 1, 1)), (2, "a", None)], "k int, v string, d date")
+    assert C.fill_by_type(df, number=0, text="Unknown").collect() == [(0, "Unknown", dt.date(2020, 1, 1)), (2, "a", None)]
+
+
 def test_duplicates_treat_null_as_equal(spark):
     df = spark.createDataFrame([(1, None), (1, None), (2, "a")], "k int, v string")
     row = null_and_duplicate_counts(df).first()
     assert (row.duplicate_rows, row.null_cells) == (1, 2)
+    moved = spark.createDataFrame([("a", None, 1), (None, "a", 1), ("a", "a", None)], "a string, b string, c int")
+    assert null_and_duplicate_counts(moved).first().duplicate_rows == 0
+    wide = spark.range(40).select(*[F.when(F.col("id") % 20 != i % 20, F.lit(1)).alias(f"c{i}") for i in range(100)])
+    assert null_and_duplicate_counts(wide).first().duplicate_rows == 20
     empty = null_and_duplicate_counts(df.where("k > 5")).first()
     assert (empty.duplicate_rows, empty.null_cells) == (0, 0)
 
