@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.plans import build, labels, landing, model, prospects, quality, reports, revisions, streams, tuning
+from salescope.plans import build, labels, landing, model, prospects, quality, repeat, reports, revisions, streams, tuning
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -82,6 +82,7 @@ QUERIES: dict[str, Query] = {
     "customer_retention_by_cohort": reports.customer_retention_by_cohort,
     "products_bought_together": reports.products_bought_together,
     "sales_restatement_by_month": revisions.sales_restatement_by_month,
+    "repeat_purchase_forecast": repeat.repeat_purchase_forecast,
     "tune_logistic_model": tuning.tune_logistic_model,
     "model_feature_importance": tuning.model_feature_importance,
     "calibrated_high_value_scores": tuning.calibrated_high_value_scores,
