@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.plans import build, labels, landing, model, prospects, quality, repeat, reports, revisions, streams, tuning
+from salescope.plans import build, identities, labels, landing, model, prospects, quality, repeat, reports, revisions, streams, tuning
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -91,6 +91,7 @@ QUERIES: dict[str, Query] = {
     "sales_at_valid_product_version": reports.sales_at_valid_product_version,
     "build_from_csv": landing.build_from_csv,
     "prospect_scores": prospects.prospect_scores,
+    "unify_customers": identities.unify_customers,
 }
 
 

@@ -16,6 +16,7 @@ CATEGORY = "category_dim"
 CUSTOMER = "customer_dim"
 GEOGRAPHY = "geography_dim"
 DATE = "date_dim"
+PARTNER = "partner_customers"  # another shop's customers, not part of the star
 
 DIMENSIONS = (PRODUCT, SUBCATEGORY, CATEGORY, CUSTOMER, GEOGRAPHY, DATE)
 TABLES = (SALES_FACT, *DIMENSIONS)
@@ -81,6 +82,9 @@ DDL = {
         WeekNumberOfYear int, EnglishMonthName string, MonthNumberOfYear int,
         CalendarQuarter int, CalendarYear int, CalendarSemester int,
         FiscalQuarter int, FiscalYear int, FiscalSemester int""",
+    PARTNER: """
+        PartnerCustomerKey bigint, FirstName string, LastName string,
+        AddressLine1 string, CustomerSince date""",
 }
 
 
