@@ -11,7 +11,7 @@ pair of blocks in a task and merges the best ones.
 Defined results for odd rows: null vectors and vectors with null components take
 no part; vectors are compared only with those of their length; equal scores go to
 the smaller id; a query with fewer than k candidates gets all of them; repeated
-query ids count once; other columns are ignored.
+query ids count once, a candidate id once for each of its rows; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 LEAF = 128
 CHILDREN = 16
+SLICE = 1_024  # most rows of either side compared at once; only leaves of equal vectors are larger
 QUERY_BLOCK = 4_096
 DATA_BLOCK = 32_768
 
@@ -77,7 +78,9 @@ class Search:
         if self.bound(q, d) < self.scores[q.rows, -1].min():
             return
         if not q.children and not d.children:
-            self.compare(q.rows, d.rows)
+            for i in range(0, len(q.rows), SLICE):
+                for j in range(0, len(d.rows), SLICE):
+                    self.compare(q.rows[i:i + SLICE], d.rows[j:j + SLICE])
             return
         split_data = d.children and (not q.children or d.radius >= q.radius)
         pairs = [(q, child) for child in d.children] if split_data else [(child, d) for child in q.children]

@@ -6,7 +6,8 @@ weight of the two terms standing in one text: an insult weighs more beside the
 mention of a group than alone.
 
 The model is fitted on a bounded sample of labelled documents (``SAMPLE_ROWS``,
-chosen by the hash of their keys); scoring reads every whole text once, without
+chosen by the hash of their keys), with the terms that tell something about the label
+alone or beside another term; scoring reads every whole text once, without
 a shuffle.  Terms are lower-case words, hashed into ``BUCKETS``.
 
 Defined results for odd rows: a null or empty text has no terms and gets the
@@ -33,6 +34,8 @@ BUCKETS = 1 << 20
 SAMPLE_ROWS = 20_000  # most labelled documents the model is fitted on
 TERMS = 1_024         # hashed terms that tell most about the label
 CHANCE = 3.0          # standard deviations within which a term's share of toxic texts is chance
+PAIRED = 2_048        # most frequent terms among which telling pairs are sought
+PAIR_CHANCE = 6.0     # the same limit for pairs, of which there are millions
 FACTORS = 4
 EPOCHS = 12           # passes over the sample, more if it is small
 LEAST_STEPS = 600
@@ -79,6 +82,29 @@ def telling_terms(docs: list[np.ndarray], toxic: np.ndarray, count: int) -> np.n
     return np.sort(best[signal[best] > CHANCE])
 
 
+def telling_pairs(docs: list[np.ndarray], toxic: np.ndarray, count: int) -> np.ndarray:
+    """Buckets whose presence changes the label of texts that hold a certain other one.
+
+    A pair tells something if its share of toxic texts departs from the shares of both
+    its terms.  So an insult beside a common word does not count, but two words that only
+    matter together do, even if each is as common in toxic texts as in others.
+    """
+    seen = np.bincount(np.concatenate(docs), minlength=BUCKETS)
+    terms = np.sort(np.argsort(-seen, kind="stable")[:min(PAIRED, np.count_nonzero(seen))]).astype(np.int32)
+    both = np.zeros((len(terms), len(terms)), dtype=np.float32)
+    bad = np.zeros_like(both)
+    for start in range(0, len(docs), BATCH):
+        present = np.stack([np.isin(terms, d, assume_unique=True) for d in docs[start:start + BATCH]]).astype(np.float32)
+        both += present.T @ present
+        present = present[toxic[start:start + BATCH]]
+        bad += present.T @ present
+    share = (bad.diagonal() + 0.5) / (both.diagonal() + 1)
+    signal = np.abs(bad - both * share) / np.sqrt(both * share * (1 - share) + 1)
+    signal = np.minimum(signal, signal.T).max(axis=1)
+    best = np.argsort(-signal, kind="stable")[:count]
+    return terms[best[signal[best] > PAIR_CHANCE]]
+
+
 def fit(docs: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> FactorizationMachine:
     """Fit by AdaGrad on the logistic loss, both classes weighing the same."""
     toxic = toxic.astype(bool)
@@ -86,7 +112,7 @@ def fit(docs: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> Factorizati
         share = np.clip(toxic.mean() if len(toxic) else 0.0, 1e-9, 1 - 1e-9)
         return FactorizationMachine(np.empty(0, np.int32), float(np.log(share / (1 - share))),
                                     np.empty(0), np.empty((0, FACTORS)))
-    terms = telling_terms(docs, toxic, TERMS)
+    terms = np.union1d(telling_terms(docs, toxic, TERMS), telling_pairs(docs, toxic, TERMS)).astype(np.int32)
     random = np.random.default_rng(seed)
     machine = FactorizationMachine(terms, 0.0, np.zeros(len(terms)), random.normal(0, 0.01, (len(terms), FACTORS)))
     present = np.zeros((len(docs), len(terms)), dtype=np.float32)

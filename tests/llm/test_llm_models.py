@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from salescope.llm import mixing
-from salescope.llm.cover_tree import top_inner_products
+from salescope.llm.cover_tree import SLICE, Search, top_inner_products
 from salescope.llm.packing import pack_documents
 from salescope.llm.token_shards import permuted, read_slots, write_token_shards
 from salescope.llm.tokens import ChunkTokenizer
-from salescope.llm.toxicity import score_toxicity, train_toxicity
+from salescope.llm.toxicity import fit, hashed_terms, score_toxicity, telling_terms, train_toxicity
 from salescope.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, score_addresses
 
 ODD = [None, "", "  ", "É ñandú's it's 12²3 a_b", "<|endoftext|> x", "a\x1cb c", "日本語 テキスト", "word " * 7000, "same", "same"]
@@ -120,6 +120,46 @@ def test_toxicity_is_learnt_from_held_in_documents(spark):
     assert len(blank) == 1 and blank[0].score < 0.5
 
 
+def paired_words(count, label, seed):
+    """Texts that each hold two given words or not, with the label that the two decide."""
+    r = random.Random(seed)
+    docs, toxic = [], []
+    for _ in range(count):
+        first, second = r.random() < 0.5, r.random() < 0.5
+        words = ["".join(r.choices("abcdef", k=3)) for _ in range(20)] + ["harbour"] * first + ["lantern"] * second
+        docs.append(hashed_terms(" ".join(words)))
+        toxic.append(label(first, second))
+    return docs, np.array(toxic)
+
+
+def test_words_that_matter_only_together_are_learnt():
+    docs, toxic = paired_words(4000, lambda a, b: a != b, seed=1)
+    pair = hashed_terms("harbour lantern")
+    assert not np.isin(pair, telling_terms(docs, toxic, 1024)).any()  # single weights can't tell the label
+    machine = fit(docs, toxic)
+    new, truth = paired_words(1000, lambda a, b: a != b, seed=2)
+    assert np.mean([(machine.score(d) >= 0.5) == y for d, y in zip(new, truth)]) > 0.98
+
+
+def test_toxicity_score_is_the_sum_over_words_and_pairs():
+    docs, toxic = paired_words(2000, lambda a, b: a and b, seed=3)
+    machine = fit(docs, toxic)
+    for doc in [*docs[:50], hashed_terms("")]:
+        at = [i for i, term in enumerate(machine.terms) if term in doc]
+        total = machine.bias + sum(machine.weights[i] for i in at)
+        total += sum(machine.factors[i] @ machine.factors[j] for i in at for j in at if i < j)
+        assert machine.score(doc) == pytest.approx(1 / (1 + math.exp(-total)))
+
+
+def test_many_equal_vectors_are_compared_in_slices():
+    count = 2 * SLICE + 5
+    same, ids = np.ones((count, 3)), np.arange(count)[::-1]
+    search = Search(same, ids, same, ids, 3)
+    assert (search.scores == 3).all()
+    for own, found in zip(ids, search.found):
+        assert found.tolist() == [i for i in range(4) if i != own][:3]
+
+
 def test_urls_follow_the_longest_rule_and_then_the_model(spark):
     rules = [UrlRule("com/", ALLOW), UrlRule("spam.com/ad/", BLOCK), UrlRule("www.spam.com/ad/", ALLOW)]
     urls = [None, "no scheme", "http://A.Com/x?q", "http://x.spam.com/ad/1#f", "http://www.spam.com/ad/1", "http://spam.com", "http://comb/x"]
