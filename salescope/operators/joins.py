@@ -129,13 +129,21 @@ def matched_flag(fact: DataFrame, dim: DataFrame, fact_key: str, flag: str, dim_
 
     Unlike :func:`orphan_rows` this keeps every fact row, so several checks can
     be stacked in one pass.  The dimension keys are de-duplicated first, so no
-    fact row is multiplied.
+    fact row is multiplied.  With a large dimension, the few keys that it lacks are
+    found first and broadcast, so that the rows themselves aren't shuffled; only if these keys are
+    many too, the rows are joined with the dimension.
     """
     keys = (dim.select(F.col(dim_key or fact_key).alias(fact_key))
                .where(F.col(fact_key).isNotNull()).distinct()
                .withColumn("_found", F.lit(True)))
     if broadcast_dim is None:
         broadcast_dim = fits_broadcast(keys)
+    if not broadcast_dim:
+        lacking = (fact.select(F.col(fact_key).alias("_lacking")).where("_lacking IS NOT NULL").distinct()
+                   .join(keys.select(F.col(fact_key).alias("_lacking")), "_lacking", "left_anti"))
+        if fits_broadcast(lacking):
+            found = fact.join(F.broadcast(lacking), F.col(fact_key) == F.col("_lacking"), "left")
+            return found.withColumn(flag, F.col(fact_key).isNull() | F.col("_lacking").isNotNull()).drop("_lacking")
     joined = key_join(fact, keys, fact_key, "left", broadcast_right=broadcast_dim,
                       heavy=heavy, rows_per_task=rows_per_task)
     return joined.withColumn(flag, F.col("_found").isNull()).drop("_found")

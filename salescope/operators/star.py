@@ -180,21 +180,30 @@ def denormalize(fact: DataFrame, products: DataFrame, customers: DataFrame, date
     checked against ``max_broadcast_rows``.  With ``columns`` the result has
     only these, and a dimension that supplies none of them isn't joined.
     """
-    wide = fact
-    products = _supplied(products, wide.columns, "ProductKey", columns)
+    products = _supplied(products, fact.columns, "ProductKey", columns)
+    present = fact.columns + (products.columns if products is not None else [])
+    customers = _supplied(customers, present, "CustomerKey", columns)
+    present += customers.columns if customers is not None else []
+    dates = _supplied(dates, present, "DateKey", columns)
+    order = list(dict.fromkeys([*present, *(dates.columns if dates is not None else [])]))
+
+    def attach_people(wide: DataFrame) -> DataFrame:
+        return wide if customers is None else key_join(
+            wide, customers.dropDuplicates(["CustomerKey"]), "CustomerKey", "left",
+            broadcast_right=broadcast_customers, heavy=heavy, rows_per_task=rows_per_task)
+
+    # A shuffle join comes first, while the lines are narrow: the long texts of the products,
+    # which are the same on many lines, are never shuffled.
+    wide = fact if broadcast_customers else attach_people(fact)
     if products is not None:
         wide = _attach(wide, products, "ProductKey", "ProductKey", max_rows=max_broadcast_rows,
                        broadcast=broadcast_products, rows_per_task=rows_per_task)
-    customers = _supplied(customers, wide.columns, "CustomerKey", columns)
-    if customers is not None:
-        wide = key_join(wide, customers.dropDuplicates(["CustomerKey"]), "CustomerKey", "left",
-                        broadcast_right=broadcast_customers, heavy=heavy, rows_per_task=rows_per_task)
-    dates = _supplied(dates, wide.columns, "DateKey", columns)
+    if broadcast_customers:
+        wide = attach_people(wide)
     if dates is not None:
         wide = _attach(wide, dates, "OrderDateKey", "DateKey", max_rows=max_broadcast_rows,
                        broadcast=broadcast_dates, rows_per_task=rows_per_task)
-    wide = C.dedupe_columns(wide, keep="first")
-    return wide if columns is None else wide.select(*columns)
+    return wide.select(*(columns or [c for c in order if c in wide.columns]))
 
 
 def _supplied(dim: DataFrame, present: list[str], key: str, columns: Sequence[str] | None) -> DataFrame | None:

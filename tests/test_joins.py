@@ -101,3 +101,22 @@ def test_other_joins_agree_when_salted(spark, data_dir):
     kept = rows_for_keys(w.sales, customers, "CustomerKey", broadcast_keys=False,
                          heavy=heavy["CustomerKey"], rows_per_task=5)
     assert kept.count() == rows_for_keys(w.sales, customers, "CustomerKey", broadcast_keys=True).count()
+
+
+def test_products_are_joined_after_the_shuffle_by_customer(spark, data_dir, capsys):
+    from salescope.operators import star
+    from salescope.sources.warehouse import load_warehouse
+    w = load_warehouse(spark, f"{data_dir}/odd")
+    wide = star.wide_sales(w, star.WidePlan(customer_broadcast_rows=0))
+    wide.explain()
+    above, below = capsys.readouterr().out.split("Join [CustomerKey", 1)
+    assert "Join [ProductKey" in above and "Join [ProductKey" not in below
+    assert wide.columns == star.wide_sales(w).columns
+
+
+def test_rows_are_not_shuffled_to_flag_few_lacking_keys(spark, capsys):
+    fact = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "c")], "k int, text string")
+    flagged = matched_flag(fact, spark.createDataFrame([(1,), (1,)], "k int"), "k", "missing", broadcast_dim=False)
+    flagged.explain()
+    assert "_salt" not in capsys.readouterr().out
+    assert sorted((r.text, r.missing) for r in flagged.collect()) == [("a", False), ("b", True), ("b", True), ("c", True)]
