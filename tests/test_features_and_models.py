@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salescope.operators import features as FE
 from salescope.operators import models as MO
 from salescope.operators.metrics import roc_auc_value
+from salescope.plans.model import assemble
 
 
 def test_index_table_orders_by_frequency_then_value(spark):
@@ -43,6 +44,15 @@ def test_features_exclude_target_keys_and_indexes(spark):
     assert FE.numeric_feature_columns(df) == ["UnitPrice"]
 
 
+def test_trees_get_one_column_for_each_category(spark):
+    rows = [("a", 1.0, 1), ("a", 2.0, 1), ("b", 3.0, 0), ("b", 4.0, 0), ("c", 5.0, 1), (None, 6.0, 0)]
+    df = spark.createDataFrame(rows, "Gender string, UnitPrice double, label int")
+    data = assemble(df, F.col("Gender").isin("a", "b"), ["Gender", "label"])
+    assert data.tree_columns == ["UnitPrice", "Gender_rate"]
+    rate = {r.Gender: r.tree_features.toArray()[1] for r in data.lines.collect()}
+    assert rate["a"] > rate["c"] == rate[None] == 0.5 > rate["b"]
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     # Generated customers whose spend rises with income, for the test.
