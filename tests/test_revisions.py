@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from salescope.operators.partitioning import dealt
 from salescope.operators.revisions import late_lines, latest_revisions, revision_changes
 
 
@@ -32,3 +33,9 @@ def test_late_lines_match_a_sequential_scan(spark):
             want[(f, i)] = (seen - t).days
         seen = t if seen is None else max(seen, t)
     assert got == want
+
+
+def test_parts_do_not_grow_with_the_table(spark):
+    rows = spark.range(5_000).withColumn("line", F.lit(1))
+    sizes = dealt(rows, ["id", "line"], rows_per_part=100).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 5_000 and max(r["count"] for r in sizes) < 200
