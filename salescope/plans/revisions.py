@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import revisions as RV
+from salescope.operators.partitioning import dealt
 from salescope.plans.common import output_path, warehouse
 from salescope.sources import schemas as S
 from salescope.sources.sinks import write_parquet
@@ -14,7 +15,7 @@ from salescope.sources.warehouse import read_table
 
 def latest_line_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each order line once, in its highest revision."""
-    return RV.latest_revisions(warehouse(spark, base_dir).sales)
+    return RV.latest_revisions(dealt(warehouse(spark, base_dir).sales, RV.LINE_KEY))
 
 
 def resent_fact_lines(spark: SparkSession, base_dir: str) -> DataFrame:
