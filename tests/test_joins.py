@@ -1,5 +1,7 @@
 """Join strategies: checked broadcasts and salted joins agree with plain joins."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,3 +122,28 @@ def test_rows_are_not_shuffled_to_flag_few_lacking_keys(spark, capsys):
     flagged.explain()
     assert "_salt" not in capsys.readouterr().out
     assert sorted((r.text, r.missing) for r in flagged.collect()) == [("a", False), ("b", True), ("b", True), ("c", True)]
+
+
+def test_customer_traits_come_with_the_customers(spark):
+    from salescope.operators import star
+    from salescope.operators.labels import attach_customers, customer_activity, label_high_value
+    from salescope.sources import schemas as S
+    from salescope.sources.warehouse import Warehouse
+
+    def table(name, *rows):
+        return spark.createDataFrame([tuple(r.get(c) for c in S.schema(name).names) for r in rows], S.schema(name))
+
+    lines = [{"SalesOrderNumber": f"SO{i}", "SalesOrderLineNumber": 1, "ProductKey": 5, "OrderDateKey": 7,
+              "CustomerKey": [1, 1, 2, 3, None][i % 5], "SalesAmount": Decimal(i)} for i in range(40)]
+    people = [{"CustomerKey": k, "GeographyKey": 9, "FirstName": f"Made up {k}"} for k in (1, 1, 2, 0)]
+    w = Warehouse(table(S.SALES_FACT, *lines), table(S.PRODUCT, {"ProductKey": 5, "ProductSubcategoryKey": 4}),
+                  table(S.SUBCATEGORY, {"ProductSubcategoryKey": 4, "ProductCategoryKey": 3}),
+                  table(S.CATEGORY, {"ProductCategoryKey": 3}), table(S.CUSTOMER, *people),
+                  table(S.GEOGRAPHY, {"GeographyKey": 9, "City": "Made up"}), table(S.DATE, {"DateKey": 7, "CalendarYear": 2020}))
+    traits = label_high_value(customer_activity(w.sales), 170).select("CustomerKey", "lines", "label")
+    want = attach_customers(star.wide_sales(w), traits, ["label"])
+    assert {r.label for r in want.collect()} == {0, 1}
+    shuffled = star.wide_sales(w, star.WidePlan(customer_broadcast_rows=0, rows_per_task=5), traits=traits)
+    for got in (star.wide_sales(w, traits=traits), shuffled):
+        assert got.columns == want.columns
+        assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
