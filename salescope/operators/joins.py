@@ -18,7 +18,7 @@ after an executor loss routes every row exactly as the first attempt did.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -27,6 +27,8 @@ ROWS = "_rows"
 
 # Default row bound under which a dimension is broadcast instead of shuffled.
 BROADCAST_ROWS = 100_000
+# Rows of the right side that a shuffle join's task may hold in memory.
+HELD_ROWS = 200_000
 # Default number of rows of one key that a single join task may receive.
 ROWS_PER_TASK = 1_000_000
 # Columns that tell sales lines apart; salts come from them where they exist, so that
@@ -46,6 +48,11 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
     return df.count() <= max_rows
 
 
+def held_rows(spark: SparkSession) -> int:
+    """Most rows of a right side whose part in every shuffle partition can be held in memory."""
+    return HELD_ROWS * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def heavy_keys(df: DataFrame, key: str, min_rows: int = ROWS_PER_TASK) -> DataFrame:
     """Keys of ``df`` held by at least ``min_rows`` rows, with their row counts.
 
@@ -60,13 +67,15 @@ def heavy_keys(df: DataFrame, key: str, min_rows: int = ROWS_PER_TASK) -> DataFr
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "left", *,
                 heavy: DataFrame | None = None, rows_per_task: int = ROWS_PER_TASK,
-                salt_columns: list[str] | None = None, drop_copies: bool = False) -> DataFrame:
+                salt_columns: list[str] | None = None, drop_copies: bool = False,
+                hold_right: bool = False) -> DataFrame:
     """Equi-join on ``key`` with heavy keys of ``left`` spread over salt buckets.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.  ``right``
     should hold one row per key for ``left``/``inner`` joins, as a dimension
     does; with ``drop_copies`` one row of each key is taken, in the shuffle that
-    the join needs anyway.  ``heavy`` are the heavy keys of ``left`` (see :func:`heavy_keys`);
+    the join needs anyway.  With ``hold_right`` every task holds its part of ``right`` in memory
+    (see :func:`held_rows`), so that ``left`` is neither sorted nor spilled.  ``heavy`` are the heavy keys of ``left`` (see :func:`heavy_keys`);
     they are computed here when not given.  The output has the columns of a
     plain ``left.join(right, key, how)`` with the left columns in their order.
     """
@@ -94,6 +103,8 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
         right_salted = right_salted.select(key, SALT)
     if drop_copies:
         right_salted = right_salted.dropDuplicates([key, SALT])
+    if hold_right:
+        right_salted = right_salted.hint("shuffle_hash")
     joined = left_salted.join(right_salted, [key, SALT], how).drop(SALT)
     right_rest = [c for c in right.columns if c != key] if how in ("left", "inner") else []
     return joined.select(*left.columns, *right_rest)
@@ -101,7 +112,7 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
 
 def key_join(left: DataFrame, right: DataFrame, key: str, how: str = "left", *,
              broadcast_right: bool, heavy: DataFrame | None = None,
-             rows_per_task: int = ROWS_PER_TASK, drop_copies: bool = False) -> DataFrame:
+             rows_per_task: int = ROWS_PER_TASK, drop_copies: bool = False, hold_right: bool = False) -> DataFrame:
     """Join on ``key``: broadcast ``right`` when proven small, else a salted shuffle join.
 
     With ``drop_copies`` only one row of each key of ``right`` is joined.
@@ -112,7 +123,8 @@ def key_join(left: DataFrame, right: DataFrame, key: str, how: str = "left", *,
         r = F.broadcast(right.withColumnRenamed(key, "_rkey"))
         joined = left.join(r, F.col(key) == F.col("_rkey"), how)
         return joined if how in ("left_semi", "left_anti") else joined.drop("_rkey")
-    return salted_join(left, right, key, how, heavy=heavy, rows_per_task=rows_per_task, drop_copies=drop_copies)
+    return salted_join(left, right, key, how, heavy=heavy, rows_per_task=rows_per_task, drop_copies=drop_copies,
+                       hold_right=hold_right)
 
 
 def orphan_rows(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str | None = None, *,

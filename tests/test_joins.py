@@ -147,3 +147,11 @@ def test_customer_traits_come_with_the_customers(spark):
     for got in (star.wide_sales(w, traits=traits), shuffled):
         assert got.columns == want.columns
         assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_lines_are_not_sorted_to_join_customers(spark, data_dir, capsys):
+    from salescope.operators import star
+    from salescope.sources.warehouse import load_warehouse
+    star.wide_sales(load_warehouse(spark, f"{data_dir}/odd"), star.WidePlan(customer_broadcast_rows=0)).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
