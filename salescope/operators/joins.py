@@ -27,6 +27,8 @@ ROWS = "_rows"
 
 # Default row bound under which a dimension is broadcast instead of shuffled.
 BROADCAST_ROWS = 100_000
+# The same for a single column of distinct keys, a row of which takes a tenth of a dimension's.
+BROADCAST_KEYS = 1_000_000
 # Rows of the right side that a shuffle join's task may hold in memory.
 HELD_ROWS = 200_000
 # Default number of rows of one key that a single join task may receive.
@@ -162,7 +164,7 @@ def matched_flag(fact: DataFrame, dim: DataFrame, fact_key: str, flag: str, dim_
     if not broadcast_dim:
         lacking = (fact.select(F.col(fact_key).alias("_lacking")).where("_lacking IS NOT NULL").distinct()
                    .join(keys.select(F.col(fact_key).alias("_lacking")), "_lacking", "left_anti"))
-        if fits_broadcast(lacking):
+        if fits_broadcast(lacking, BROADCAST_KEYS):
             found = fact.join(F.broadcast(lacking), F.col(fact_key) == F.col("_lacking"), "left")
             return found.withColumn(flag, F.col(fact_key).isNull() | F.col("_lacking").isNotNull()).drop("_lacking")
     joined = key_join(fact, keys, fact_key, "left", broadcast_right=broadcast_dim,

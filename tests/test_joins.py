@@ -155,3 +155,11 @@ def test_lines_are_not_sorted_to_join_customers(spark, data_dir, capsys):
     star.wide_sales(load_warehouse(spark, f"{data_dir}/odd"), star.WidePlan(customer_broadcast_rows=0)).explain()
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_rows_stay_in_place_with_many_unknown_keys(spark, capsys):
+    fact = spark.range(120_000).withColumnRenamed("id", "k")
+    flagged = matched_flag(fact, spark.createDataFrame([(1,), (2,)], "k long"), "k", "missing", broadcast_dim=False)
+    flagged.explain()
+    assert "_salt" not in capsys.readouterr().out
+    assert flagged.where("missing").count() == 119_998
