@@ -29,7 +29,6 @@ from salescope.operators.joins import (
     ROWS_PER_TASK,
     fits_broadcast,
     heavy_keys,
-    held_rows,
     key_join,
     rows_for_keys,
     salted_join,
@@ -163,12 +162,9 @@ def wide_sales(w: Warehouse, plan: WidePlan = WidePlan(), sales: DataFrame | Non
     customers = customer_geography(dims["customer"], dims["geography"], max_broadcast_rows=small,
                                    broadcast=w.within(S.GEOGRAPHY, small))
     small_customers = w.within(S.CUSTOMER, plan.customer_broadcast_rows)
-    most = held_rows(w.sales.sparkSession)
-    hold_customers = not small_customers and w.within(S.CUSTOMER, most)
     heavy, added = None, []
     if traits is not None:
         small_customers = small_customers and fits_broadcast(traits, plan.customer_broadcast_rows)
-        hold_customers = not small_customers and w.within(S.CUSTOMER, most) and fits_broadcast(traits, most)
         heavy = traits.where(F.col("lines") >= plan.rows_per_task).select("CustomerKey", F.col("lines").alias(ROWS))
         added = [c for c in traits.columns if c not in ("CustomerKey", "lines")]
         customers = traits.drop("lines").join(customers.dropDuplicates(["CustomerKey"]), "CustomerKey", "left")
@@ -181,7 +177,7 @@ def wide_sales(w: Warehouse, plan: WidePlan = WidePlan(), sales: DataFrame | Non
     wide = denormalize(fact, products, customers, dims["date"], broadcast_customers=small_customers,
                        heavy=heavy, broadcast_products=w.within(S.PRODUCT, small),
                        broadcast_dates=w.within(S.DATE, small), rows_per_task=plan.rows_per_task,
-                       columns=columns, hold_customers=hold_customers)
+                       columns=columns)
     if traits is None:
         return wide
     wide = wide.withColumn("CustomerKey", F.when(~F.col("_keyless"), F.col("CustomerKey")))
@@ -192,8 +188,7 @@ def denormalize(fact: DataFrame, products: DataFrame, customers: DataFrame, date
                 broadcast_customers: bool, heavy: DataFrame | None = None,
                 broadcast_products: bool | None = None, broadcast_dates: bool | None = None,
                 max_broadcast_rows: int = BROADCAST_ROWS,
-                rows_per_task: int = ROWS_PER_TASK, columns: Sequence[str] | None = None,
-                hold_customers: bool = False) -> DataFrame:
+                rows_per_task: int = ROWS_PER_TASK, columns: Sequence[str] | None = None) -> DataFrame:
     """Flatten a conformed fact table with prepared dimension tables.
 
     ``products`` is a product hierarchy, ``customers`` a customer geography
@@ -202,8 +197,7 @@ def denormalize(fact: DataFrame, products: DataFrame, customers: DataFrame, date
     ``SalesTerritoryKey``), the first column is kept.  ``DateKey`` is dropped,
     as it equals ``OrderDateKey``.  Unknown broadcast decisions (None) are
     checked against ``max_broadcast_rows``.  With ``columns`` the result has
-    only these, and a dimension that supplies none of them isn't joined.  With ``hold_customers``
-    a shuffle join holds the customers in memory instead of sorting the lines.
+    only these, and a dimension that supplies none of them isn't joined.
     """
     products = _supplied(products, fact.columns, "ProductKey", columns)
     present = fact.columns + (products.columns if products is not None else [])
@@ -215,7 +209,7 @@ def denormalize(fact: DataFrame, products: DataFrame, customers: DataFrame, date
     def attach_people(wide: DataFrame) -> DataFrame:
         return wide if customers is None else key_join(
             wide, customers, "CustomerKey", "left", broadcast_right=broadcast_customers, heavy=heavy,
-            rows_per_task=rows_per_task, drop_copies=True, hold_right=hold_customers)
+            rows_per_task=rows_per_task, drop_copies=True)
 
     # A shuffle join comes first, while the lines are narrow: the long texts of the products,
     # which are the same on many lines, are never shuffled.
